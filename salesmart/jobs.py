@@ -8,11 +8,15 @@ write below the session's shared checkpoint folder (see ``salesmart.workspace``)
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.plans import marts, reports, staging
+from salesmart.operators.integrity import union_all
+from salesmart.plans import builds, integrity, marts, reports, snowflake, staging
+from salesmart.plans.snowflake import Snowflake, lookup_table
 from salesmart.plans.star import Star
+from salesmart.schema import LOOKUP_COLUMNS
 from salesmart.sources.tables import read_raw_sales
-from salesmart.workspace import job_root, write_counted
+from salesmart.workspace import TableStore, job_root, write_counted
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,3 +201,125 @@ def mart_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.mart_quality(load_star(spark, data_dir))
+
+
+# ---------------------------------------------------------------- snowflake
+
+
+def load_snowflake(spark: SparkSession, data_dir: str) -> Snowflake:
+    return Snowflake(load_star(spark, data_dir))
+
+
+def snow_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each lookup as its own table d_<column>, and return them as one long table."""
+    lookups = load_snowflake(spark, data_dir).lookups
+    root = job_root(spark, "snow_lookups")
+    for column in LOOKUP_COLUMNS:
+        write_counted(lookup_table(lookups, column), f"{root}/d_{column}")
+    stored = [
+        spark.read.parquet(f"{root}/d_{c}").select(
+            F.lit(c).alias("lookup_name"), "value", "value_id"
+        )
+        for c in LOOKUP_COLUMNS
+    ]
+    return union_all(stored)
+
+
+def snow_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_snowflake(spark, data_dir).dates
+
+
+def snow_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_snowflake(spark, data_dir).customers
+
+
+def snow_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_snowflake(spark, data_dir).sellers
+
+
+def snow_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_snowflake(spark, data_dir).stores
+
+
+def snow_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_snowflake(spark, data_dir).suppliers
+
+
+def snow_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_snowflake(spark, data_dir).products
+
+
+def snow_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_snowflake(spark, data_dir).sales
+
+
+def snow_literal_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snowflake.literal_entity_counts(load_staging(spark, data_dir))
+
+
+def snow_literal_fact_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snowflake.literal_fact_size(load_staging(spark, data_dir))
+
+
+def snow_sales_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snowflake.literal_fact(load_staging(spark, data_dir))
+
+
+# ---------------------------------------------------------------- builds
+
+
+def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, job_root(spark, "star"))
+    return builds.build_star(read_raw_sales(spark, data_dir), store).counts_frame()
+
+
+def snow_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, job_root(spark, "snowflake"))
+    return builds.build_snowflake(read_raw_sales(spark, data_dir), store).counts_frame()
+
+
+def marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and publish the star, read it back once, then build and publish the marts."""
+    star_store = TableStore(spark, job_root(spark, "star"))
+    star_version = builds.build_star(read_raw_sales(spark, data_dir), star_store)
+    mart_store = TableStore(spark, job_root(spark, "marts"))
+    return builds.build_marts(builds.read_star(star_version), mart_store).counts_frame()
+
+
+# ---------------------------------------------------------------- checks
+
+
+def _all_tables(spark: SparkSession, data_dir: str) -> tuple[Star, Snowflake, dict[str, DataFrame]]:
+    snow = load_snowflake(spark, data_dir)
+    tables = {**snow.star.tables(), **snow.tables()}
+    return snow.star, snow, tables
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.primary_keys(_all_tables(spark, data_dir)[2])
+
+
+def check_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.unique_values(_all_tables(spark, data_dir)[2])
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.foreign_keys(_all_tables(spark, data_dir)[2])
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.not_null(_all_tables(spark, data_dir)[2])
+
+
+def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = load_star(spark, data_dir)
+    return integrity.star_reconciliation(star.staging, star.sales, star.rejected)
+
+
+def snow_star_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    star, snow, _ = _all_tables(spark, data_dir)
+    return integrity.snow_star_consistency(star, snow)
+
+
+def latest_tie_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.latest_tie_customers(load_staging(spark, data_dir))

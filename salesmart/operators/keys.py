@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.workspace import shared_root
+
 
 def _partition_count(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -37,6 +39,7 @@ def dense_ids(
     The result is the same as a global ``row_number`` for any partition count.
     """
     n = _partition_count(df, partitions)
+    shared_root(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
@@ -83,3 +86,25 @@ def append_ids(
     new_keys = incoming.join(existing.select(key), key, "left_anti")
     top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
     return dense_ids(new_keys, [key], id_col, start=top.scalar() + 1, partitions=partitions)
+
+
+def dense_ids_within(
+    df: DataFrame,
+    group_col: str,
+    order_by: Sequence[str],
+    id_col: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Number rows densely from 1 inside each ``group_col`` value, in ``order_by`` order.
+
+    One global numbering over (group, order) is made with ``dense_ids``; each group's
+    first global id (one row per group) is then subtracted.  No group is ever
+    gathered into one task, however large it is.
+    """
+    numbered = dense_ids(df, [group_col, *order_by], "_global", partitions=partitions)
+    starts = numbered.groupBy(group_col).agg(F.min("_global").alias("_start"))
+    return (
+        numbered.join(starts, group_col)
+        .withColumn(id_col, (F.col("_global") - F.col("_start") + 1).cast("long"))
+        .drop("_global", "_start")
+    )

@@ -16,14 +16,15 @@ from salesmart.functions.measures import ratio
 from salesmart.plans import reports
 from salesmart.plans.star import Star
 
-ZERO_LONG = F.lit(0).cast("bigint")
+def zero_long() -> F.Column:
+    return F.lit(0).cast("bigint")
 
 
 def _with_totals(dim: DataFrame, key: str, totals: DataFrame) -> DataFrame:
     return dim.join(totals, key, "left").withColumns(
         {
-            "sales_count": F.coalesce("sales_count", ZERO_LONG),
-            "units": F.coalesce("units", ZERO_LONG),
+            "sales_count": F.coalesce("sales_count", zero_long()),
+            "units": F.coalesce("units", zero_long()),
             "revenue": F.coalesce("revenue", F.lit(0.0)),
         }
     )
@@ -156,7 +157,7 @@ def mart_suppliers(star: Star) -> DataFrame:
         dim, "supplier_id", reports.entity_totals(star, "sale_supplier_id", "supplier_id")
     )
     priced = base.join(reports.supplier_goods_price(star), "supplier_id", "left").withColumn(
-        "products", F.coalesce("products", ZERO_LONG)
+        "products", F.coalesce("products", zero_long())
     )
     by_country = _group_revenue(base, ["supplier_country"], "country_revenue")
     ranked = priced.join(
@@ -193,7 +194,7 @@ def mart_quality(star: Star) -> DataFrame:
             F.col("reviews").alias("product_reviews"),
         )
         .join(sold, "product_id", "left")
-        .withColumn("units", F.coalesce("units", ZERO_LONG))
+        .withColumn("units", F.coalesce("units", zero_long()))
         .join(best, "product_id", "left")
         .join(worst, "product_id", "left")
         .join(reviewed, "product_id", "left")

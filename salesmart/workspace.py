@@ -14,6 +14,7 @@ of two runs.
 from __future__ import annotations
 
 import json
+import tempfile
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -32,16 +33,23 @@ MANIFEST_SCHEMA = T.StructType(
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when the session has none."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
+    """The session's shared checkpoint folder.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``); a job
+    refuses to guess one.  A single-machine ``local`` session without one gets a
+    fresh folder of its own, which is as shared as that session's executors need.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "no shared folder: set spark.checkpoint.dir or call SparkContext.setCheckpointDir"
-    )
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
+    raise RuntimeError("no shared folder: set spark.checkpoint.dir for this session")
 
 
 def job_root(spark: SparkSession, job: str) -> str:
@@ -88,8 +96,17 @@ class Version:
     def read(self, name: str) -> DataFrame:
         return self.store.spark.read.parquet(self.table_path(name))
 
+    def published_counts(self) -> dict[str, int]:
+        """Row counts of the tables readers see; names starting with '_' are internal."""
+        return {n: self.counts[n] for n in self.order if not n.startswith("_")}
+
+    def counts_frame(self) -> DataFrame:
+        return self.store.spark.createDataFrame(
+            list(self.published_counts().items()), "table_name string, row_count bigint"
+        )
+
     def publish(self) -> None:
-        row = (self.run_id, self.path, json.dumps({n: self.counts[n] for n in self.order}))
+        row = (self.run_id, self.path, json.dumps(self.published_counts()))
         manifest = self.store.spark.createDataFrame([row], MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("append").json(self.store.manifest_path)
 
