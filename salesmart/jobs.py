@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.integrity import union_all
-from salesmart.plans import builds, integrity, marts, reports, snowflake, staging
+import datetime as dt
+
+from salesmart.plans import builds, history, incremental, integrity, marts, reports, snowflake, staging
 from salesmart.plans.snowflake import Snowflake, lookup_table
 from salesmart.plans.star import Star
 from salesmart.schema import LOOKUP_COLUMNS
-from salesmart.sources.tables import read_raw_sales
+from salesmart.sources.tables import read_raw_sales, read_table
 from salesmart.workspace import TableStore, job_root, write_counted
 
 
@@ -323,3 +325,44 @@ def snow_star_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_tie_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.latest_tie_customers(load_staging(spark, data_dir))
+
+
+# ---------------------------------------------------------------- incremental loads
+
+# Rows loaded from this time on are the increment appended to the existing star.
+INCREMENT_CUTOFF = dt.datetime(2024, 7, 1)
+
+
+def customer_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the latest customers into the stored dimension; publish and report the merge."""
+    stored = read_table(spark, data_dir, "customer_dim_prev")
+    merged = incremental.upsert_customers(stored, incremental.incoming_customers(read_raw_sales(spark, data_dir)))
+    store = TableStore(spark, job_root(spark, "customer_dim"))
+    version = store.begin()
+    version.write("_merge", merged)
+    version.write("customer_dim", version.read("_merge").drop("change"))
+    version.publish()
+    return version.read("_merge")
+
+
+def store_dim_append_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend the stored store dimension with new names; publish and return it."""
+    stored = read_table(spark, data_dir, "store_dim_prev")
+    incoming = incremental.latest_attributes(read_raw_sales(spark, data_dir), incremental.STORES)
+    store = TableStore(spark, job_root(spark, "store_dim"))
+    version = store.begin()
+    version.write("store_dim", incremental.append_store_keys(stored, incoming))
+    version.publish()
+    return version.read("store_dim")
+
+
+def star_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star of rows loaded before the cut-off, then append the rest to it."""
+    raw = read_raw_sales(spark, data_dir)
+    store = TableStore(spark, job_root(spark, "star_incremental"))
+    builds.build_star(raw.where(F.col("loaded_at") < F.lit(INCREMENT_CUTOFF)), store)
+    return incremental.append_star(store, raw, INCREMENT_CUTOFF)
+
+
+def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.customer_history(load_staging(spark, data_dir))

@@ -332,6 +332,131 @@ SELECT 'products', count(*) FROM staging
 """)
 
 
+CUSTOMER_COLUMNS = (
+    "first_name", "last_name", "age", "email", "country", "postal_code", "pet_type",
+    "pet_breed", "pet_category",
+)
+
+
+def _pick(condition: str, left: str, right: str, columns) -> str:
+    return ",\n       ".join(
+        f"CASE WHEN {condition} THEN {left}{c} ELSE {right}{c} END AS {c}" for c in columns
+    )
+
+
+def _any_differs(left: str, right: str, columns) -> str:
+    return " OR ".join(f"{left}{c} IS DISTINCT FROM {right}{c}" for c in columns)
+
+
+CUSTOMER_DIM_UPSERT_SQL = with_star(f"""
+, incoming AS (
+  SELECT c.*, CAST(m.last_date AS TIMESTAMP) AS changed_at
+  FROM star_customers c
+  JOIN (SELECT sale_customer_id, max(sale_date) AS last_date FROM staging
+        WHERE sale_customer_id IS NOT NULL GROUP BY 1) m ON m.sale_customer_id = c.customer_id
+),
+merged AS (
+  SELECT COALESCE(s.customer_id, i.customer_id) AS customer_id,
+         {", ".join(f"s.{c} AS s_{c}, i.{c} AS i_{c}" for c in CUSTOMER_COLUMNS)},
+         s.updated_at AS s_updated_at, i.changed_at AS i_changed_at,
+         CASE WHEN i.customer_id IS NULL THEN 'kept'
+              WHEN s.customer_id IS NULL THEN 'insert'
+              WHEN i.changed_at IS NULL OR s.updated_at > i.changed_at THEN 'kept'
+              WHEN {_any_differs("s.", "i.", CUSTOMER_COLUMNS)} THEN 'update'
+              ELSE 'same' END AS change
+  FROM customer_dim_prev s FULL OUTER JOIN incoming i ON s.customer_id = i.customer_id
+)
+SELECT customer_id,
+       {_pick("change IN ('insert', 'update')", "i_", "s_", CUSTOMER_COLUMNS)},
+       CASE WHEN change IN ('insert', 'update') THEN i_changed_at ELSE s_updated_at END AS updated_at,
+       change
+FROM merged
+""")
+
+STORE_COLUMNS = ("location", "city", "state", "country", "phone", "email")
+
+STORE_DIM_APPEND_KEYS_SQL = with_star(f"""
+SELECT p.store_id, p.store_name,
+       {_pick("l.store_name IS NOT NULL", "l.", "p.", STORE_COLUMNS)},
+       false AS is_new
+FROM store_dim_prev p LEFT JOIN latest_stores l ON l.store_name = p.store_name
+UNION ALL
+SELECT CAST((SELECT COALESCE(max(store_id), 0) FROM store_dim_prev)
+            + row_number() OVER (ORDER BY l.store_name) AS BIGINT),
+       l.store_name, {", ".join(f"l.{c}" for c in STORE_COLUMNS)}, true
+FROM latest_stores l
+WHERE l.store_name NOT IN (SELECT store_name FROM store_dim_prev)
+""")
+
+CUSTOMER_SCD2_HISTORY_SQL = with_staging(f"""
+, dated AS (
+  SELECT sale_customer_id AS customer_id, customer_first_name AS first_name,
+         customer_last_name AS last_name, customer_age AS age, customer_email AS email,
+         customer_country AS country, customer_postal_code AS postal_code,
+         customer_pet_type AS pet_type, customer_pet_breed AS pet_breed, pet_category,
+         sale_date, loaded_at, source_file, source_line
+  FROM staging WHERE sale_customer_id IS NOT NULL AND sale_date IS NOT NULL
+),
+ordered AS (
+  SELECT *, row_number() OVER w AS rn,
+         {", ".join(f"lag({c}) OVER w AS p_{c}" for c in CUSTOMER_COLUMNS)}
+  FROM dated
+  WINDOW w AS (PARTITION BY customer_id ORDER BY sale_date, loaded_at, source_file, source_line)
+),
+starts AS (
+  SELECT customer_id, rn, {", ".join(CUSTOMER_COLUMNS)}, sale_date AS valid_from
+  FROM ordered WHERE rn = 1 OR {_any_differs("", "p_", CUSTOMER_COLUMNS)}
+),
+numbered AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY rn) AS INT) AS version
+  FROM starts
+)
+SELECT customer_id, version, {", ".join(CUSTOMER_COLUMNS)}, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version) IS NULL AS is_current
+FROM numbered
+""")
+
+INCREMENT_CUTOFF = "TIMESTAMP '2024-07-01 00:00:00'"
+FACT_KEYS_PRESENT = """sale_date IS NOT NULL AND sale_customer_id IS NOT NULL
+    AND sale_seller_id IS NOT NULL AND sale_product_id IS NOT NULL
+    AND store_name IS NOT NULL AND supplier_name IS NOT NULL"""
+
+
+def _continued_ids(name: str, column: str, id_col: str) -> str:
+    return f"""old_{name} AS (
+  SELECT {column}, row_number() OVER (ORDER BY {column}) AS {id_col}
+  FROM (SELECT DISTINCT {column} FROM old WHERE {column} IS NOT NULL)
+),
+all_{name} AS (
+  SELECT * FROM old_{name}
+  UNION ALL
+  SELECT {column}, (SELECT count(*) FROM old_{name}) + row_number() OVER (ORDER BY {column})
+  FROM (SELECT DISTINCT {column} FROM new WHERE {column} IS NOT NULL
+        AND {column} NOT IN (SELECT {column} FROM old_{name}))
+)"""
+
+
+STAR_INCREMENTAL_APPEND_SQL = with_staging(f"""
+, old AS (SELECT * FROM staging WHERE loaded_at < {INCREMENT_CUTOFF}),
+new AS (SELECT * FROM staging WHERE loaded_at >= {INCREMENT_CUTOFF}),
+{_continued_ids("stores", "store_name", "store_id")},
+{_continued_ids("suppliers", "supplier_name", "supplier_id")},
+{_continued_ids("dates", "sale_date", "date_id")}
+SELECT CAST((SELECT count(*) FROM old WHERE {FACT_KEYS_PRESENT})
+            + row_number() OVER (ORDER BY n.loaded_at, n.source_file, n.source_line) AS BIGINT)
+         AS sale_id,
+       CAST(d.date_id AS BIGINT) AS sale_date_id, n.sale_customer_id,
+       CAST(st.store_id AS BIGINT) AS sale_store_id, CAST(su.supplier_id AS BIGINT) AS sale_supplier_id,
+       n.sale_seller_id, n.sale_product_id, n.sale_quantity, n.sale_total_price
+FROM new n
+JOIN all_stores st ON st.store_name = n.store_name
+JOIN all_suppliers su ON su.supplier_name = n.supplier_name
+JOIN all_dates d ON d.sale_date = n.sale_date
+WHERE n.sale_customer_id IS NOT NULL AND n.sale_seller_id IS NOT NULL AND n.sale_product_id IS NOT NULL
+""")
+
+
 # Every job with a DuckDB statement of its result, by job name.
 DUCKDB_SQL: dict[str, str] = {
     "staging_dedup": STAGING_DEDUP_SQL,
@@ -365,4 +490,8 @@ DUCKDB_SQL: dict[str, str] = {
     "report_most_reviewed": REPORT_MOST_REVIEWED_SQL,
     "latest_tie_customers": LATEST_TIE_CUSTOMERS_SQL,
     "snow_literal_entity_counts": SNOW_LITERAL_ENTITY_COUNTS_SQL,
+    "customer_dim_upsert": CUSTOMER_DIM_UPSERT_SQL,
+    "store_dim_append_keys": STORE_DIM_APPEND_KEYS_SQL,
+    "customer_scd2_history": CUSTOMER_SCD2_HISTORY_SQL,
+    "star_incremental_append": STAR_INCREMENTAL_APPEND_SQL,
 }
