@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.integrity import union_all
 import datetime as dt
 
-from salesmart.plans import builds, history, incremental, integrity, marts, reports, snowflake, staging
+from salesmart.plans import analytics, builds, history, incremental, integrity, marts, reports, snowflake, staging
 from salesmart.plans.snowflake import Snowflake, lookup_table
 from salesmart.plans.star import Star
 from salesmart.schema import LOOKUP_COLUMNS
@@ -366,3 +366,34 @@ def star_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.customer_history(load_staging(spark, data_dir))
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_customers_monthly(read_raw_sales(spark, data_dir))
+
+
+def approx_check_quantiles_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.check_quantiles_by_store(load_star(spark, data_dir))
+
+
+def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.heavy_products(load_star(spark, data_dir))
+
+
+def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rfm_segments(load_star(spark, data_dir))
+
+
+def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.kmeans_segments(load_star(spark, data_dir))
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.identity_groups(load_staging(spark, data_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.revenue_forecast(analytics.monthly_revenue(load_star(spark, data_dir)))

@@ -457,6 +457,51 @@ WHERE n.sale_customer_id IS NOT NULL AND n.sale_seller_id IS NOT NULL AND n.sale
 """)
 
 
+CUSTOMER_RFM_SEGMENTS_SQL = with_star("""
+, per_customer AS (
+  SELECT s.sale_customer_id AS customer_id, max(d.full_date) AS last_sale, count(*) AS frequency,
+         COALESCE(sum(CAST(s.sale_total_price AS DOUBLE)), 0) AS monetary
+  FROM star_sales s JOIN star_dates d ON d.date_id = s.sale_date_id
+  GROUP BY 1
+),
+features AS (
+  SELECT customer_id,
+         CAST(date_diff('day', last_sale, (SELECT max(last_sale) FROM per_customer)) AS INT)
+           AS recency_days,
+         frequency, monetary
+  FROM per_customer
+),
+scored AS (
+  SELECT *,
+    CAST(1 + floor(5 * (row_number() OVER (ORDER BY recency_days DESC, customer_id) - 1)
+                   / (SELECT count(*) FROM features)) AS INT) AS r_score,
+    CAST(1 + floor(5 * (row_number() OVER (ORDER BY frequency, customer_id) - 1)
+                   / (SELECT count(*) FROM features)) AS INT) AS f_score,
+    CAST(1 + floor(5 * (row_number() OVER (ORDER BY monetary, customer_id) - 1)
+                   / (SELECT count(*) FROM features)) AS INT) AS m_score
+  FROM features
+)
+SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS segment
+FROM scored
+""")
+
+CUSTOMER_IDENTITY_GROUPS_SQL = f"""WITH RECURSIVE {STAGING_CTE},
+links AS (
+  SELECT DISTINCT sale_customer_id AS c, customer_email AS e FROM staging
+  WHERE sale_customer_id IS NOT NULL AND customer_email IS NOT NULL
+),
+adjacent AS (SELECT DISTINCT a.c AS a, b.c AS b FROM links a JOIN links b ON a.e = b.e),
+reach(a, b) AS (
+  SELECT DISTINCT sale_customer_id, sale_customer_id FROM staging WHERE sale_customer_id IS NOT NULL
+  UNION
+  SELECT r.a, j.b FROM reach r JOIN adjacent j ON j.a = r.b
+),
+grouped AS (SELECT a AS customer_id, min(b) AS group_id FROM reach GROUP BY a)
+SELECT customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM grouped
+"""
+
+
 # Every job with a DuckDB statement of its result, by job name.
 DUCKDB_SQL: dict[str, str] = {
     "staging_dedup": STAGING_DEDUP_SQL,
@@ -494,4 +539,6 @@ DUCKDB_SQL: dict[str, str] = {
     "store_dim_append_keys": STORE_DIM_APPEND_KEYS_SQL,
     "customer_scd2_history": CUSTOMER_SCD2_HISTORY_SQL,
     "star_incremental_append": STAR_INCREMENTAL_APPEND_SQL,
+    "customer_rfm_segments": CUSTOMER_RFM_SEGMENTS_SQL,
+    "customer_identity_groups": CUSTOMER_IDENTITY_GROUPS_SQL,
 }
