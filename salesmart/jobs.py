@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.integrity import union_all
 import datetime as dt
 
-from salesmart.plans import analytics, builds, history, incremental, integrity, marts, reports, snowflake, staging
+from salesmart.plans import analytics, builds, exports, refresh, history, incremental, integrity, marts, reports, snowflake, staging
 from salesmart.plans.snowflake import Snowflake, lookup_table
 from salesmart.plans.star import Star
 from salesmart.schema import LOOKUP_COLUMNS
@@ -397,3 +397,44 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.revenue_forecast(analytics.monthly_revenue(load_star(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- exports
+
+
+def _published_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Build and publish the star and the marts, then read the marts back."""
+    star_store = TableStore(spark, job_root(spark, "star"))
+    star_version = builds.build_star(read_raw_sales(spark, data_dir), star_store)
+    mart_version = builds.build_marts(builds.read_star(star_version), TableStore(spark, job_root(spark, "marts")))
+    return {name: mart_version.read(name) for name in marts.MART_KEYS}
+
+
+def _export_store(spark: SparkSession, folder: str) -> TableStore:
+    return TableStore(spark, job_root(spark, f"exports/{folder}"))
+
+
+def export_columnar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_columnar(_published_marts(spark, data_dir), _export_store(spark, "columnar"))
+
+
+def export_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_wide_rows(_published_marts(spark, data_dir), _export_store(spark, "wide_rows"))
+
+
+def export_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_graph(_published_marts(spark, data_dir), _export_store(spark, "graph"))
+
+
+def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_documents(_published_marts(spark, data_dir), _export_store(spark, "documents"))
+
+
+def export_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_key_values(_published_marts(spark, data_dir), _export_store(spark, "key_values"))
+
+
+def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows to star, snowflake, marts and every export, resuming a failed run."""
+    pipeline = refresh.Pipeline(spark, job_root(spark, "refresh"))
+    return pipeline.run(read_raw_sales(spark, data_dir))

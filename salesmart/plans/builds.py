@@ -77,10 +77,14 @@ def _raise_on_violations(checks: DataFrame, what: str) -> None:
         raise ChecksFailed(f"{what}: " + ", ".join(f"{r.table_name} {r.rule}={r.violations}" for r in bad))
 
 
-def build_snowflake(raw: DataFrame, store: TableStore) -> Version:
-    """Build the 25 conformed snowflake tables, parents first, check keys, publish."""
+def build_snowflake(raw: DataFrame | None, store: TableStore, staging: DataFrame | None = None) -> Version:
+    """Build the 25 conformed snowflake tables, parents first, check keys, publish.
+
+    Starts from raw rows, or from already stored ``staging`` rows (one per physical
+    row) when given, so a pipeline reads its input only once.
+    """
     version = store.begin()
-    star = Star(stage_raw(raw, version))
+    star = Star(staging if staging is not None else stage_raw(raw, version))
     snow = Snowflake(star)
     for name, df in snow.tables().items():
         rows = version.write(name, df)
