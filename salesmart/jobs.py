@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.integrity import union_all
 import datetime as dt
 
-from salesmart.plans import analytics, builds, exports, refresh, history, incremental, integrity, marts, reports, snowflake, staging
+from salesmart.plans import analytics, builds, csv_load, exports, refresh, history, incremental, integrity, marts, reports, snowflake, staging
 from salesmart.plans.snowflake import Snowflake, lookup_table
 from salesmart.plans.star import Star
 from salesmart.schema import LOOKUP_COLUMNS
@@ -438,3 +438,36 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows to star, snowflake, marts and every export, resuming a failed run."""
     pipeline = refresh.Pipeline(spark, job_root(spark, "refresh"))
     return pipeline.run(read_raw_sales(spark, data_dir))
+
+
+# ---------------------------------------------------------------- CSV loads
+
+
+def _csv_ingest(spark: SparkSession, data_dir: str) -> TableStore:
+    """Write the export files, load them, publish staging rows and quarantine together."""
+    store = TableStore(spark, job_root(spark, "csv_ingest"))
+    version = store.begin()
+    lines = read_table(spark, data_dir, "csv_export_lines")
+    classified = csv_load.load_records(spark, lines, f"{version.path}/_landing")
+    version.write("_records", classified.select("file_name", "line_number", "reason", "column_name", "fields", "field_count"))
+    stored = version.read("_records")
+    version.write("staging", csv_load.staging_rows(stored))
+    version.write("quarantine", csv_load.quarantine_rows(stored))
+    version.publish()
+    return store
+
+
+def csv_ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed staging rows of every valid record of the exported CSV files."""
+    return _csv_ingest(spark, data_dir).read("staging")
+
+
+def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of the exported CSV files: each invalid record with its first failure."""
+    return _csv_ingest(spark, data_dir).read("quarantine")
+
+
+def csv_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resume the stopped load logged in file_loads: load every file not yet committed."""
+    loader = csv_load.CsvLoader(spark, job_root(spark, "csv_load"))
+    return loader.load(read_table(spark, data_dir, "csv_export_lines"), read_table(spark, data_dir, "file_loads"))

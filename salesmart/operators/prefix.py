@@ -1,0 +1,60 @@
+"""Running totals inside groups without gathering a group into one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from salesmart.workspace import shared_root
+
+
+def running_total(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value_col: str,
+    out_col: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over the rows of the same group up to
+    and including this row, in ascending ``order_cols`` (which must be unique within
+    a group).
+
+    A window partitioned by the group alone would send a whole group to one task.
+    Here the rows are range partitioned on (group, order), so a large group spreads
+    over several partitions:
+
+    1. inside each (group, partition) slice, a window gives the local running sum
+       (a slice is never larger than one range partition);
+    2. one row per slice carries the slice total, and a window over those few rows
+       gives each slice the sum of the group's earlier slices;
+    3. joining that offset back completes the running sum.
+
+    The ranged rows are checkpointed so that the range bounds sampled for the
+    partitioning are used by every later step.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared_root(df.sparkSession)
+    keys = [*group_cols, *order_cols]
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = Window.partitionBy(*group_cols, "_slice").orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    with_local = ranged.withColumn("_local", F.sum(value_col).over(local))
+    slices = ranged.groupBy(*group_cols, "_slice").agg(F.sum(value_col).alias("_slice_total"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.withColumn("_before", F.coalesce(F.sum("_slice_total").over(earlier), F.lit(0))).drop(
+        "_slice_total"
+    )
+    return (
+        with_local.join(offsets, [*group_cols, "_slice"])
+        .withColumn(out_col, F.col("_before") + F.col("_local"))
+        .drop("_slice", "_local", "_before")
+    )

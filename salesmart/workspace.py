@@ -134,6 +134,22 @@ class TableStore:
             return None
         return latest[0]["version_path"], json.loads(latest[0]["tables"])
 
+    def published(self) -> list[tuple[str, str, dict[str, int]]]:
+        """Every published version as (run_id, folder, table counts), oldest first."""
+        try:
+            manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
+        except Exception:
+            return []
+        rows = manifest.orderBy("run_id").collect()
+        return [(r["run_id"], r["version_path"], json.loads(r["tables"])) for r in rows]
+
+    def read_all(self, name: str) -> DataFrame | None:
+        """Union of table ``name`` over all published versions (an append-only table)."""
+        paths = [f"{path}/{name}" for _, path, tables in self.published() if name in tables]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
+
     def read(self, name: str) -> DataFrame:
         found = self.current()
         if found is None:
