@@ -17,8 +17,9 @@ from salesmart.plans import analytics, builds, csv_load, exports, refresh, histo
 from salesmart.plans.snowflake import Snowflake, lookup_table
 from salesmart.plans.star import Star
 from salesmart.schema import LOOKUP_COLUMNS
-from salesmart.sources.tables import read_raw_sales, read_table
-from salesmart.workspace import TableStore, job_root, write_counted
+from salesmart.sources.tables import read_raw_sales, read_table, table_path
+from salesmart.streaming.sales_stream import SalesStream, watched_path
+from salesmart.workspace import TableStore, job_root, source_key, write_counted
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,5 +470,35 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the stopped load logged in file_loads: load every file not yet committed."""
-    loader = csv_load.CsvLoader(spark, job_root(spark, "csv_load"))
+    loader = csv_load.CsvLoader(spark, job_root(spark, f"csv_load/{source_key(data_dir)}"))
     return loader.load(read_table(spark, data_dir, "csv_export_lines"), read_table(spark, data_dir, "file_loads"))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _sales_stream(spark: SparkSession, data_dir: str) -> SalesStream:
+    """Run the raw-row streams over what the raw table holds now, resuming earlier runs.
+
+    Stream state is kept per input location, so a rerun on the same input finds
+    nothing new and leaves every output as it was.
+    """
+    source = table_path(data_dir, "pet_sales_raw")
+    stream = SalesStream(spark, job_root(spark, f"stream/{source_key(source)}"))
+    stream.run(watched_path(source))
+    return stream
+
+
+def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging table fed exactly once by the deduplicating raw-row stream."""
+    return _sales_stream(spark, data_dir).staging()
+
+
+def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day sales totals of the stream, rows more than 30 days late left out."""
+    return _sales_stream(spark, data_dir).daily_revenue()
+
+
+def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Side table of the stream: staging rows loaded more than 30 days after their sale."""
+    return _sales_stream(spark, data_dir).late()

@@ -503,6 +503,21 @@ SELECT customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_siz
 
 
 # Every job with a DuckDB statement of its result, by job name.
+# Staging rows more than 30 days late: sale date to load date, in days.
+STREAM_LATE_ROWS_SQL = f"""WITH {STAGING_CTE}
+SELECT source_file, source_line, sale_date, loaded_at,
+       CAST(date_diff('day', sale_date, CAST(loaded_at AS DATE)) AS INTEGER) AS lag_days
+FROM staging
+WHERE date_diff('day', sale_date, CAST(loaded_at AS DATE)) > 30"""
+
+# Per-day totals of the staging rows that are neither late nor undated.
+STREAM_DAILY_REVENUE_SQL = f"""WITH {STAGING_CTE}
+SELECT sale_date, count(*) AS sales_count, CAST(sum(sale_quantity) AS BIGINT) AS units,
+       sum(CAST(sale_total_price AS DOUBLE)) AS revenue
+FROM staging
+WHERE sale_date IS NOT NULL AND date_diff('day', sale_date, CAST(loaded_at AS DATE)) <= 30
+GROUP BY sale_date"""
+
 DUCKDB_SQL: dict[str, str] = {
     "staging_dedup": STAGING_DEDUP_SQL,
     "staging_file_counts": STAGING_FILE_COUNTS_SQL,
@@ -541,4 +556,7 @@ DUCKDB_SQL: dict[str, str] = {
     "star_incremental_append": STAR_INCREMENTAL_APPEND_SQL,
     "customer_rfm_segments": CUSTOMER_RFM_SEGMENTS_SQL,
     "customer_identity_groups": CUSTOMER_IDENTITY_GROUPS_SQL,
+    "stream_raw_ingest": STAGING_DEDUP_SQL,
+    "stream_late_rows": STREAM_LATE_ROWS_SQL,
+    "stream_daily_revenue": STREAM_DAILY_REVENUE_SQL,
 }

@@ -13,6 +13,7 @@ of two runs.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import tempfile
 import time
@@ -57,6 +58,11 @@ def job_root(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/salesmart/{job}"
 
 
+def source_key(path: str) -> str:
+    """Short stable name of an input location, to keep per-input job state apart."""
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
 def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
