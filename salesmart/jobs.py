@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from salesmart.operators.integrity import union_all
 import datetime as dt
 
-from salesmart.plans import analytics, builds, csv_load, exports, refresh, history, incremental, integrity, marts, reports, snowflake, staging
+from salesmart.plans import analytics, builds, csv_load, exports, publish, refresh, history, incremental, integrity, marts, reports, snowflake, staging
 from salesmart.plans.snowflake import Snowflake, lookup_table
 from salesmart.plans.star import Star
 from salesmart.schema import LOOKUP_COLUMNS
+from salesmart.sources.jdbc import JdbcTarget
 from salesmart.sources.tables import read_raw_sales, read_table, table_path
 from salesmart.streaming.sales_stream import SalesStream, watched_path
 from salesmart.workspace import TableStore, job_root, source_key, write_counted
@@ -502,3 +503,22 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side table of the stream: staging rows loaded more than 30 days after their sale."""
     return _sales_stream(spark, data_dir).late()
+
+
+# ---------------------------------------------------------------- database publishing
+
+
+def staging_jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the database's staging table with the staging rows and read it back in ranges.
+
+    The database is the one named by the session settings ``salesmart.jdbc.*``
+    (see ``JdbcTarget.from_session``).
+    """
+    return publish.staging_round_trip(spark, load_staging(spark, data_dir), JdbcTarget.from_session(spark))
+
+
+def star_jdbc_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star, then replace its seven tables in the database, dimensions first."""
+    target = JdbcTarget.from_session(spark)
+    version = builds.build_star(read_raw_sales(spark, data_dir), TableStore(spark, job_root(spark, "star")))
+    return publish.publish_star(spark, builds.read_star(version).tables(), target)
