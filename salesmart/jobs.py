@@ -20,7 +20,7 @@ from salesmart.schema import LOOKUP_COLUMNS
 from salesmart.sources.jdbc import JdbcTarget
 from salesmart.sources.tables import read_raw_sales, read_table, table_path
 from salesmart.streaming.sales_stream import SalesStream, watched_path
-from salesmart.workspace import TableStore, job_root, source_key, write_counted
+from salesmart.workspace import TableStore, input_fingerprint, job_root, source_key, write_counted
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,10 +293,20 @@ def marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 
-def _all_tables(spark: SparkSession, data_dir: str) -> tuple[Star, Snowflake, dict[str, DataFrame]]:
-    snow = load_snowflake(spark, data_dir)
-    tables = {**snow.star.tables(), **snow.tables()}
-    return snow.star, snow, tables
+def _all_tables(spark: SparkSession, data_dir: str) -> tuple[Star, builds.StoredSnowflake, dict[str, DataFrame]]:
+    """The star and snowflake of ``data_dir`` as stored tables.
+
+    Checks scan stored Parquet tables: each reference check joins two stored
+    tables instead of recomputing both sides from the raw rows.  The model is
+    built once per input and shared by all checks: a published build is reused
+    while the raw files (paths, sizes and modification times) are unchanged.
+    """
+    raw = read_raw_sales(spark, data_dir)
+    store = TableStore(spark, job_root(spark, "model"))
+    source = f"{source_key(data_dir)}:{input_fingerprint(raw)}"
+    version = store.find(source) or builds.build_model(raw, store, source)
+    star, snow = builds.read_model(version)
+    return star, snow, {**star.tables(), **snow.tables()}
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,10 +39,42 @@ def check_foreign_key(
     child: DataFrame, table: str, column: str, parent: DataFrame, parent_key: str
 ) -> DataFrame:
     """Child rows whose non-NULL reference has no parent; NULL references pass."""
+    return _result(_orphans(child, column, parent, parent_key), table, f"foreign_key:{column}", F.count(F.lit(1)))
+
+
+def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Child rows with a non-NULL reference that no parent key matches.
+
+    Repeated parent keys cannot change an anti join, so the parent side is not
+    made distinct first (that would cost a shuffle per check).
+    """
     refs = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_ref"))
-    keys = parent.select(F.col(parent_key).alias("_ref")).distinct()
-    orphans = refs.join(keys, "_ref", "left_anti")
-    return _result(orphans, table, f"foreign_key:{column}", F.count(F.lit(1)))
+    keys = parent.select(F.col(parent_key).alias("_ref"))
+    return refs.join(keys, "_ref", "left_anti")
+
+
+def check_foreign_keys(references: Iterable[tuple[DataFrame, str, str, DataFrame, str]]) -> DataFrame:
+    """Many reference checks in one job, one result row per (child table, column).
+
+    ``references`` holds (child, child table name, column, parent, parent key).  The
+    orphans of all checks are tagged with their check and counted in a single
+    grouped aggregation, not one aggregation per check; a left join from the list
+    of checks (known in advance, one row each) gives checks without orphans 0.
+    """
+    refs = list(references)
+    orphans = union_all(
+        _orphans(child, column, parent, key).select(
+            F.lit(table).alias("table_name"), F.lit(f"foreign_key:{column}").alias("rule")
+        )
+        for child, table, column, parent, key in refs
+    )
+    counted = orphans.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("_n"))
+    checks = orphans.sparkSession.createDataFrame(
+        [(table, f"foreign_key:{column}") for _, table, column, _, _ in refs], "table_name string, rule string"
+    )
+    return checks.join(counted, ["table_name", "rule"], "left").select(
+        "table_name", "rule", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("violations")
+    )
 
 
 def check_not_null(df: DataFrame, table: str, columns: Iterable[str]) -> DataFrame:

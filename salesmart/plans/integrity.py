@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.integrity import (
-    check_foreign_key,
+    check_foreign_keys,
     check_not_null,
     check_primary_key,
     check_unique,
@@ -92,8 +92,8 @@ def unique_values(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    return union_all(
-        check_foreign_key(tables[child], child, col, tables[parent], key)
+    return check_foreign_keys(
+        (tables[child], child, col, tables[parent], key)
         for child, col, parent, key in FOREIGN_KEYS
         if child in tables and parent in tables
     )

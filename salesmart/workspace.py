@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 import tempfile
 import time
 import uuid
@@ -29,6 +31,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType()),
         T.StructField("version_path", T.StringType()),
         T.StructField("tables", T.StringType()),
+        T.StructField("source", T.StringType()),
     ]
 )
 
@@ -63,6 +66,25 @@ def source_key(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
+def input_fingerprint(df: DataFrame) -> str:
+    """Digest of the files a DataFrame reads: the path, size and modification time of each.
+
+    Spark's file metadata columns give one row per file after ``distinct``.  The
+    rows are folded into an order-free sum of hashes on the executors, so only
+    one row reaches the driver however many files there are.  Replacing or
+    adding an input file changes the digest.
+    """
+    files = df.select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    ).distinct()
+    row = files.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")).alias("h"),
+        F.sum(F.hash("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")).alias("g"),
+    ).first()
+    return f"{row['files']}-{row['h']}-{row['g']}"
+
+
 def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -88,6 +110,7 @@ class Version:
     path: str
     counts: dict[str, int] = field(default_factory=dict)
     order: list[str] = field(default_factory=list)
+    source: str | None = None
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -99,6 +122,32 @@ class Version:
             self.order.append(name)
         return rows
 
+    def write_all(
+        self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], threads: int = 8
+    ) -> dict[str, int]:
+        """Write tables that do not depend on each other as concurrent Spark jobs.
+
+        Each value is a DataFrame or a function that plans one; functions run in the
+        writing thread, so planning work such as the checkpoint of a dense
+        numbering overlaps too.  Small dimension tables leave most of the
+        cluster idle when written one after another, and concurrent jobs share
+        it instead.  Tables are recorded in the given order; if any write fails
+        the error is raised once all have finished, and nothing is published.
+        """
+
+        def one(item):
+            name, table = item
+            df = table() if callable(table) else table
+            return name, write_counted(df, self.table_path(name))
+
+        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tables)))) as pool:
+            done = dict(pool.map(one, tables.items()))
+        for name in tables:
+            self.counts[name] = done[name]
+            if name not in self.order:
+                self.order.append(name)
+        return {name: done[name] for name in tables}
+
     def read(self, name: str) -> DataFrame:
         return self.store.spark.read.parquet(self.table_path(name))
 
@@ -112,7 +161,7 @@ class Version:
         )
 
     def publish(self) -> None:
-        row = (self.run_id, self.path, json.dumps(self.published_counts()))
+        row = (self.run_id, self.path, json.dumps(self.published_counts()), self.source)
         manifest = self.store.spark.createDataFrame([row], MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("append").json(self.store.manifest_path)
 
@@ -125,9 +174,23 @@ class TableStore:
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
 
-    def begin(self) -> Version:
+    def begin(self, source: str | None = None) -> Version:
+        """A new version; ``source`` records what input it is built from."""
         run_id = new_run_id()
-        return Version(self, run_id, f"{self.root}/v_{run_id}")
+        return Version(self, run_id, f"{self.root}/v_{run_id}", source=source)
+
+    def find(self, source: str) -> Version | None:
+        """The newest published version built from ``source``, or None."""
+        try:
+            manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
+        except Exception:
+            return None
+        latest = manifest.where(F.col("source") == source).orderBy(F.col("run_id").desc()).limit(1).collect()
+        if not latest:
+            return None
+        row = latest[0]
+        counts = json.loads(row["tables"])
+        return Version(self, row["run_id"], row["version_path"], counts, list(counts), source)
 
     def current(self) -> tuple[str, dict[str, int]] | None:
         """Newest published version folder and its table counts, or None."""
