@@ -203,6 +203,11 @@ def mart_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.mart_suppliers(load_star(spark, data_dir))
 
 
+def mart_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller performance mart: totals, average check and customers served per seller."""
+    return marts.mart_sellers(load_star(spark, data_dir))
+
+
 def mart_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.mart_quality(load_star(spark, data_dir))
 

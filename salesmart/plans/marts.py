@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.measures import ratio
+from salesmart.functions.measures import ratio, totals
 from salesmart.plans import reports
 from salesmart.plans.star import Star
 
@@ -149,6 +149,54 @@ def mart_stores(star: Star) -> DataFrame:
     )
 
 
+def mart_sellers(star: Star) -> DataFrame:
+    """Seller performance: totals, average check, distinct customers served and
+    the revenue of the seller's country, one row per seller (sellers without
+    sales keep zero totals).
+
+    The facts are read once and grouped by (seller, customer); the seller's totals
+    and its distinct customers both roll up from those groups.  A seller holding
+    a large share of the sales is thus spread over its customers rather than
+    gathered into one task.
+    """
+    dim = star.sellers.select(
+        "seller_id",
+        F.col("first_name").alias("seller_first_name"),
+        F.col("last_name").alias("seller_last_name"),
+        F.col("country").alias("seller_country"),
+    )
+    pairs = (
+        star.fact_rows("sale_seller_id", "sale_customer_id")
+        .groupBy(F.col("sale_seller_id").alias("seller_id"), "sale_customer_id")
+        .agg(*totals())
+    )
+    per_seller = pairs.groupBy("seller_id").agg(
+        F.sum("sales_count").cast("bigint").alias("sales_count"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("customers_served"),
+    )
+    joined = _with_totals(dim, "seller_id", per_seller).withColumn(
+        "customers_served", F.coalesce("customers_served", zero_long())
+    )
+    by_country = _group_revenue(joined, ["seller_country"], "country_revenue")
+    joined = _join_null_safe(joined, by_country, ["seller_country"])
+    return joined.withColumn(
+        "avg_check", F.when(F.col("sales_count") > 0, ratio("revenue", "sales_count"))
+    ).select(
+        "seller_id",
+        "seller_first_name",
+        "seller_last_name",
+        "seller_country",
+        "sales_count",
+        "units",
+        "revenue",
+        "avg_check",
+        "customers_served",
+        "country_revenue",
+    )
+
+
 def mart_suppliers(star: Star) -> DataFrame:
     dim = star.suppliers.select(
         "supplier_id", "supplier_name", F.col("country").alias("supplier_country")
