@@ -112,6 +112,11 @@ def report_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_revenue(load_star(spark, data_dir))
 
 
+def report_pet_type_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and units by customer pet type and pet category."""
+    return reports.pet_type_revenue(load_star(spark, data_dir))
+
+
 def report_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_ratings(load_star(spark, data_dir))
 

@@ -142,6 +142,12 @@ FROM star_sales f JOIN star_products p ON p.product_id = f.sale_product_id
 GROUP BY p.category
 """)
 
+REPORT_PET_TYPE_REVENUE_SQL = with_star(f"""
+SELECT c.pet_type AS customer_pet_type, c.pet_category, {TOTALS}
+FROM star_sales f JOIN star_customers c ON c.customer_id = f.sale_customer_id
+GROUP BY c.pet_type, c.pet_category
+""")
+
 REPORT_PRODUCT_RATINGS_SQL = with_star("""
 SELECT product_id, CAST(rating AS DOUBLE) AS avg_rating, CAST(reviews AS BIGINT) AS reviews
 FROM star_products
@@ -531,6 +537,7 @@ DUCKDB_SQL: dict[str, str] = {
     "star_rejected_sales": STAR_REJECTED_SALES_SQL,
     "report_top_products": REPORT_TOP_PRODUCTS_SQL,
     "report_category_revenue": REPORT_CATEGORY_REVENUE_SQL,
+    "report_pet_type_revenue": REPORT_PET_TYPE_REVENUE_SQL,
     "report_product_ratings": REPORT_PRODUCT_RATINGS_SQL,
     "report_product_ratings_by_name": REPORT_PRODUCT_RATINGS_BY_NAME_SQL,
     "report_top_customers": REPORT_TOP_CUSTOMERS_SQL,

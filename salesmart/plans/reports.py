@@ -53,6 +53,26 @@ def category_revenue(star: Star) -> DataFrame:
     )
 
 
+def pet_type_revenue(star: Star) -> DataFrame:
+    """Sales, units and revenue by the customer's pet type and pet category.
+
+    Facts are totalled per customer first (map-side combined), and only those
+    per-customer totals meet the customer dimension, so no fact row is joined.
+    NULL pet types and categories form their own groups.
+    """
+    per_customer = entity_totals(star, "sale_customer_id", "customer_id")
+    pets = star.customers.select("customer_id", F.col("pet_type").alias("customer_pet_type"), "pet_category")
+    return (
+        per_customer.join(pets, "customer_id")
+        .groupBy("customer_pet_type", "pet_category")
+        .agg(
+            F.sum("sales_count").cast("bigint").alias("sales_count"),
+            F.sum("units").cast("bigint").alias("units"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+
+
 def product_ratings(star: Star) -> DataFrame:
     return star.products.select(
         "product_id",
