@@ -117,6 +117,11 @@ def report_pet_type_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pet_type_revenue(load_star(spark, data_dir))
 
 
+def report_customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by month of first purchase, with how many buy again in each later month."""
+    return reports.customer_cohorts(load_star(spark, data_dir))
+
+
 def report_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_ratings(load_star(spark, data_dir))
 

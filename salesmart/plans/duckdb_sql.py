@@ -148,6 +148,22 @@ FROM star_sales f JOIN star_customers c ON c.customer_id = f.sale_customer_id
 GROUP BY c.pet_type, c.pet_category
 """)
 
+REPORT_CUSTOMER_COHORTS_SQL = f"WITH {STAR_CTES}" + """,
+active AS (
+  SELECT DISTINCT f.sale_customer_id AS c, CAST(date_trunc('month', d.full_date) AS DATE) AS m
+  FROM star_sales f JOIN star_dates d ON d.date_id = f.sale_date_id
+),
+firsts AS (SELECT c, min(m) AS cohort FROM active GROUP BY c),
+per AS (
+  SELECT firsts.cohort AS cohort_month, CAST(date_diff('month', firsts.cohort, active.m) AS INTEGER) AS months_since,
+         count(*) AS customers
+  FROM active JOIN firsts USING (c) GROUP BY 1, 2
+)
+SELECT p.cohort_month, p.months_since, p.customers, s.customers AS cohort_customers,
+       CAST(p.customers AS DOUBLE) / s.customers AS share
+FROM per p JOIN per s ON s.cohort_month = p.cohort_month AND s.months_since = 0
+"""
+
 REPORT_PRODUCT_RATINGS_SQL = with_star("""
 SELECT product_id, CAST(rating AS DOUBLE) AS avg_rating, CAST(reviews AS BIGINT) AS reviews
 FROM star_products
@@ -538,6 +554,7 @@ DUCKDB_SQL: dict[str, str] = {
     "report_top_products": REPORT_TOP_PRODUCTS_SQL,
     "report_category_revenue": REPORT_CATEGORY_REVENUE_SQL,
     "report_pet_type_revenue": REPORT_PET_TYPE_REVENUE_SQL,
+    "report_customer_cohorts": REPORT_CUSTOMER_COHORTS_SQL,
     "report_product_ratings": REPORT_PRODUCT_RATINGS_SQL,
     "report_product_ratings_by_name": REPORT_PRODUCT_RATINGS_BY_NAME_SQL,
     "report_top_customers": REPORT_TOP_CUSTOMERS_SQL,

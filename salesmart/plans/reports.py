@@ -73,6 +73,39 @@ def pet_type_revenue(star: Star) -> DataFrame:
     )
 
 
+def customer_cohorts(star: Star) -> DataFrame:
+    """Customers by the month of their first purchase (their cohort), and how
+    many of each cohort buy in each later month.
+
+    Facts shrink to distinct (customer, month) pairs first, combined on the map
+    side, so a customer with many sales costs one row per active month.  The
+    first month per customer is an ordinary aggregate over those pairs, and the
+    cohort sizes (one row per cohort month) are joined back to give each
+    month's share of the cohort still buying.
+    """
+    active = (
+        star.fact_rows("sale_customer_id", "sale_date")
+        .select(F.col("sale_customer_id").alias("customer_id"), F.trunc("sale_date", "month").alias("month"))
+        .distinct()
+    )
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    per_offset = (
+        active.join(first, "customer_id")
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    sizes = per_offset.where(F.col("months_since") == 0).select(
+        "cohort_month", F.col("customers").alias("cohort_customers")
+    )
+    return per_offset.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "customers",
+        "cohort_customers",
+        ratio("customers", "cohort_customers").alias("share"),
+    )
+
+
 def product_ratings(star: Star) -> DataFrame:
     return star.products.select(
         "product_id",
