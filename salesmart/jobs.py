@@ -59,6 +59,11 @@ def staging_max_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.max_length_check(load_staging(spark, data_dir))
 
 
+def check_sale_price_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file, sales whose total differs from quantity times the product's price."""
+    return staging.price_consistency(load_staging(spark, data_dir))
+
+
 def staging_resent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.resent_sales(load_staging(spark, data_dir))
 

@@ -128,6 +128,16 @@ WHERE sale_date IS NULL OR sale_customer_id IS NULL OR sale_seller_id IS NULL
    OR sale_product_id IS NULL OR store_name IS NULL OR supplier_name IS NULL
 """)
 
+SALE_PRICE_DIFFERENCE = "abs(CAST(sale_total_price AS DOUBLE) - sale_quantity * CAST(product_price AS DOUBLE))"
+
+CHECK_SALE_PRICE_CONSISTENCY_SQL = with_staging(f"""
+SELECT source_file, count(*) AS rows,
+       count_if(sale_quantity IS NOT NULL AND product_price IS NOT NULL AND sale_total_price IS NOT NULL) AS checked,
+       count_if({SALE_PRICE_DIFFERENCE} > 0.005) AS mismatched,
+       max({SALE_PRICE_DIFFERENCE}) AS max_difference
+FROM staging GROUP BY source_file
+""")
+
 REPORT_TOP_PRODUCTS_SQL = with_star(f"""
 SELECT CAST(row_number() OVER (ORDER BY units DESC, product_id) AS INT) AS rank,
        product_id, p.name AS product_name, units, revenue
@@ -555,6 +565,7 @@ DUCKDB_SQL: dict[str, str] = {
     "report_category_revenue": REPORT_CATEGORY_REVENUE_SQL,
     "report_pet_type_revenue": REPORT_PET_TYPE_REVENUE_SQL,
     "report_customer_cohorts": REPORT_CUSTOMER_COHORTS_SQL,
+    "check_sale_price_consistency": CHECK_SALE_PRICE_CONSISTENCY_SQL,
     "report_product_ratings": REPORT_PRODUCT_RATINGS_SQL,
     "report_product_ratings_by_name": REPORT_PRODUCT_RATINGS_BY_NAME_SQL,
     "report_top_customers": REPORT_TOP_CUSTOMERS_SQL,

@@ -112,6 +112,34 @@ def max_length_check(staging: DataFrame) -> DataFrame:
 SALE_CONTENT_COLUMNS: tuple[str, ...] = tuple(c for c in STAGING_COLUMNS if c != "id")
 
 
+# A stored total may differ from quantity times price by float rounding; a
+# difference above half a cent is a real mismatch.
+PRICE_TOLERANCE = 0.005
+
+
+def price_consistency(staging: DataFrame) -> DataFrame:
+    """Per source file: rows, rows with quantity, price and total all present,
+    rows whose stored total differs from quantity times the product's price, and
+    the largest such difference.
+
+    One grouped aggregation over the files; partial aggregates combine on the map
+    side, so a file holding most of the rows is no burden on one task.
+    """
+    difference = F.abs(
+        F.col("sale_total_price").cast("double")
+        - F.col("sale_quantity").cast("double") * F.col("product_price").cast("double")
+    )
+    present = (
+        F.col("sale_quantity").isNotNull() & F.col("product_price").isNotNull() & F.col("sale_total_price").isNotNull()
+    )
+    return staging.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(present).cast("bigint").alias("checked"),
+        F.count_if(difference > PRICE_TOLERANCE).cast("bigint").alias("mismatched"),
+        F.max(difference).alias("max_difference"),
+    )
+
+
 def resent_sales(staging: DataFrame) -> DataFrame:
     """Rows repeating an earlier row in all 49 sale columns (NULL equal to NULL).
 
