@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.decontaminate import benchmark_matches
 from salesmart.llm.labels import is_held_out
+from salesmart.llm.secrets import secret_spans, span_list
 from salesmart.llm.simhash import near_duplicate_groups
 from salesmart.llm.toxicity import fit_toxicity
 from salesmart.sources.tables import read_table
@@ -28,3 +30,42 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in a passage of ten words shared with a benchmark item."""
+    found = benchmark_matches(
+        read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark"), window=10
+    )
+    hits = F.col("matches.hits")
+    n_hit = F.aggregate(
+        F.transform(hits, lambda x, i: F.when(i % 2 == 1, x).otherwise(-x).cast("long")),
+        F.lit(0).cast("long"),
+        lambda total, x: total + x,
+    )
+    return found.select(
+        "doc_id",
+        F.col("matches.n_words").alias("n_words"),
+        n_hit.alias("n_hit"),
+        F.size("matches.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("matches.items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+        F.col("matches.longest").alias("longest_match"),
+        F.col("matches.longest_at").alias("longest_match_at"),
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by known pattern, a digest of their spans, and all spans."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = documents.select("doc_id", secret_spans(documents).alias("spans"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"] < 3)
+    return found.select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(span_list(base), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
