@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.decontaminate import benchmark_matches
 from salesmart.llm.labels import is_held_out
 from salesmart.llm.secrets import secret_spans, span_list
+from salesmart.llm.sentencepiece import PieceCodec
 from salesmart.llm.simhash import near_duplicate_groups
 from salesmart.llm.toxicity import fit_toxicity
 from salesmart.sources.tables import read_table
@@ -69,3 +72,22 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(span_list(base), 256).alias("base_sha256"),
         span_list(F.col("spans")).alias("spans"),
     )
+
+
+def piece_model_path() -> str:
+    """The vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives the text back."""
+    codec = PieceCodec(spark, model_path or piece_model_path())
+    encoded = read_table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"), codec.encode(F.col("text")).alias("pieces")
+    )
+    return encoded.select(
+        "doc_id",
+        F.size("pieces").cast("long").alias("n_pieces"),
+        (codec.decode(F.col("pieces")) == F.col("text")).alias("restored"),
+        "pieces",
+    )
