@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.brown import fit_brown
 from salesmart.llm.decontaminate import benchmark_matches
 from salesmart.llm.labels import is_held_out
 from salesmart.llm.secrets import secret_spans, span_list
@@ -91,3 +92,17 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
         (codec.decode(F.col("pieces")) == F.col("text")).alias("restored"),
         "pieces",
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a class-based model and a plain unigram model.
+
+    Documents whose id has CRC-32 remainder 2 modulo 7 are held out from training.
+    """
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = is_held_out(F.col("doc_id"), 7, 2)
+    model = fit_brown(documents.where(~held_out))
+    scored = model.score(documents, [F.col("doc_id"), held_out.alias("held_out")])
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
