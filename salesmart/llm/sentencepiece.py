@@ -54,6 +54,29 @@ def running_hashes(codes: np.ndarray) -> np.ndarray:
     return sums
 
 
+class HashLookup:
+    """Values by 64-bit key: sorted keys behind a table of bits that turns most misses away."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, missing):
+        order = np.argsort(keys)
+        self.keys, self.values, self.missing = keys[order], values[order], missing
+        self.seen = np.zeros(1 << 22, dtype=bool)
+        self.seen[self.slots(keys)] = True
+
+    @staticmethod
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return ((keys * _STEP) >> np.uint64(42)).view(np.int64)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        found = np.full(len(keys), self.missing, dtype=self.values.dtype)
+        maybe = np.flatnonzero(self.seen[self.slots(keys)])
+        wanted = keys[maybe]
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        hit = self.keys[at] == wanted
+        found[maybe[hit]] = self.values[at[hit]]
+        return found
+
+
 @dataclass
 class PieceModel:
     """Vocabulary of a SentencePiece model, laid out for batched search."""
@@ -65,11 +88,9 @@ class PieceModel:
     unknown: int
     byte_ids: list[int]
     dummy_prefix: bool
-    keys: np.ndarray = field(init=False)
-    key_ids: np.ndarray = field(init=False)
+    by_hash: HashLookup = field(init=False)
     longest: int = field(init=False)
-    pair_keys: np.ndarray = field(init=False)
-    pair_scores: np.ndarray = field(init=False)
+    by_pair: HashLookup = field(init=False)
     merge_scores: np.ndarray = field(init=False)
     first: np.ndarray = field(init=False)
     last: np.ndarray = field(init=False)
@@ -108,9 +129,7 @@ class PieceModel:
             same = [p for p in ids if len(p) == size]
             hashes.append(running_hashes(code_points(same))[:, -1])
             numbers += [ids[p] for p in same]
-        keys = np.concatenate(hashes)
-        order = np.argsort(keys)
-        self.keys, self.key_ids = keys[order], np.array(numbers)[order]
+        self.by_hash = HashLookup(np.concatenate(hashes), np.array(numbers, dtype=np.int64), -1)
         self.longest = max(map(len, ids))
 
     def _merge_histories(self, ids: dict[str, int]) -> dict[str, int]:
@@ -143,10 +162,8 @@ class PieceModel:
             if parts == [number]:
                 reachable[piece] = number
         self.first[self.unknown], self.last[self.unknown] = self.unknown, self.unknown
-        pairs = np.array([a * len(self.pieces) + b for a, b in merged], dtype=np.int64)
-        order = np.argsort(pairs)
-        self.pair_keys = np.append(pairs[order], np.iinfo(np.int64).max)
-        self.pair_scores = np.append(self.scores[list(merged.values())][order], NONE)
+        pairs = np.array([a * len(self.pieces) + b for a, b in merged], dtype=np.uint64)
+        self.by_pair = HashLookup(pairs, self.scores[list(merged.values())], NONE)
         return reachable
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -162,8 +179,7 @@ class PieceModel:
             a, b = left[open_], right[open_]
             next_left, next_right = self.merge_scores[a, i[open_]], self.merge_scores[b, j[open_]]
             pair = self.last[a, i[open_]] * len(self.pieces) + self.first[b, j[open_]]
-            at = np.searchsorted(self.pair_keys, pair)
-            across = np.where(self.pair_keys[at] == pair, self.pair_scores[at], NONE)
+            across = self.by_pair.get(pair.view(np.uint64))
             joined = (across > next_left) & (across >= next_right)
             apart[open_[joined]] = False
             go_on = ~joined & ((next_left > NONE) | (next_right > NONE))
@@ -177,36 +193,42 @@ class PieceModel:
         """Piece ids of words of equal length; characters without a piece become bytes or unknown."""
         codes = code_points(words)
         rows, size = codes.shape
-        sums = running_hashes(codes)
+        sums = np.ascontiguousarray(running_hashes(codes).T)
         back = np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, _BACK)]), dtype=np.uint64)
-        best = np.full((rows, size + 1), NONE, dtype=np.float64)
-        best[:, 0] = 0
-        piece = np.full((rows, size + 1), self.unknown, dtype=np.int64)
-        start = np.zeros((rows, size + 1), dtype=np.int64)
+        best = np.full((size + 1, rows), NONE, dtype=np.float32 if self.kind == BPE else np.float64)
+        best[0] = 0
+        piece = np.full((size + 1, rows), self.unknown, dtype=np.int64)
+        start = np.zeros((size + 1, rows), dtype=np.int32)
         strange = float(self.scores.min()) - 10
         for end in range(1, size + 1):
             for begin in range(max(0, end - self.longest), end):
-                value = (sums[:, end] - sums[:, begin]) * back[begin]
-                at = np.minimum(np.searchsorted(self.keys, value), len(self.keys) - 1)
-                known = self.keys[at] == value
-                found = np.where(known, self.key_ids[at], self.unknown)
-                here = np.flatnonzero((known | (begin == end - 1)) & (best[:, begin] > NONE))
+                open_ = best[begin] > NONE
+                if self.kind == BPE:
+                    open_ &= best[end] == NONE
+                here = np.flatnonzero(open_)
+                number = self.by_hash.get((sums[end][here] - sums[begin][here]) * back[begin])
+                if begin < end - 1:
+                    known = np.flatnonzero(number >= 0)
+                    here, number = here[known], number[known]
+                found = np.where(number >= 0, number, self.unknown)
                 if self.kind == BPE:
                     if begin:
-                        here = here[self.stay_apart(piece[here, begin], found[here])]
-                    total = np.zeros(len(here))
+                        apart = self.stay_apart(piece[begin][here], found)
+                        here, found = here[apart], found[apart]
+                    total = 0
                 else:
-                    total = best[here, begin] + np.where(known[here], self.scores[found[here]], strange)
-                better = total > best[here, end]
-                here = here[better]
-                best[here, end], piece[here, end], start[here, end] = total[better], found[here], begin
+                    total = best[begin][here] + np.where(number >= 0, self.scores[found], strange)
+                    better = total > best[end][here]
+                    here, found, total = here[better], found[better], total[better]
+                best[end][here], piece[end][here], start[end][here] = total, found, begin
+        piece, start = piece.T.tolist(), start.T.tolist()
         paths: list[list[int]] = []
         for row, word in enumerate(words):
             path, end = [], size
             while end:
-                number = int(piece[row, end])
+                number = piece[row][end]
                 path += self._spelled(word[end - 1])[::-1] if number == self.unknown else [number]
-                end = int(start[row, end])
+                end = start[row][end]
             paths.append(path[::-1])
         return paths
 
