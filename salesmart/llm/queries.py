@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.brown import fit_brown
 from salesmart.llm.decontaminate import benchmark_matches
+from salesmart.llm.html import extract_text, learn_tag_weights
 from salesmart.llm.labels import is_held_out
+from salesmart.llm.quality import fit_quality
 from salesmart.llm.secrets import secret_spans, span_list
 from salesmart.llm.sentencepiece import PieceCodec
 from salesmart.llm.simhash import near_duplicate_groups
@@ -106,3 +108,23 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document.  Labels of held-out documents are never learnt from."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_quality(documents, read_table(spark, data_dir, "labels"))
+    return documents.select(
+        "doc_id",
+        is_held_out(F.col("doc_id"), 5, 0).alias("held_out"),
+        model.score(spark, F.col("text")).alias("score"),
+    ).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    weights = learn_tag_weights(pages)
+    return pages.select("page_id", "url", extract_text(F.col("html"), weights).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
