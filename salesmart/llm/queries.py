@@ -11,6 +11,7 @@ from salesmart.llm.brown import fit_brown
 from salesmart.llm.decontaminate import benchmark_matches
 from salesmart.llm.html import extract_text, learn_tag_weights
 from salesmart.llm.labels import is_held_out
+from salesmart.llm.neighbours import nearest_neighbours
 from salesmart.llm.quality import fit_quality
 from salesmart.llm.secrets import secret_spans, span_list
 from salesmart.llm.sentencepiece import PieceCodec
@@ -128,3 +129,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", extract_text(F.col("html"), weights).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")
     )
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
