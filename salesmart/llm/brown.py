@@ -223,10 +223,13 @@ def fit_brown(
             break
         least, frequent = row["step"], frequent + row["types"]
     is_frequent = F.floor(F.log2("n") * 16) >= least
-    head = words.where(is_frequent).toPandas().sort_values(["n", "key"], ascending=[False, True])
+    # the end token always comes first, with an item of its own
+    is_frequent = is_frequent | (F.col("key") == 0)
+    head = words.where(is_frequent).toPandas()
+    if not len(head):
+        head = pd.DataFrame({"key": [0], "n": [0]})
+    head = head.assign(word=head["key"] != 0).sort_values(["word", "n", "key"], ascending=[True, False, True])
     keys, counts = head["key"].to_numpy(np.int64), head["n"].to_numpy(np.int64)
-    if 0 not in keys[:own_items]:
-        keys, counts = np.insert(keys, 0, 0), np.insert(counts, 0, 0)
     items = np.where(np.arange(len(keys)) < own_items, np.arange(len(keys)), own_items + (keys & 0xFF))
     order = np.argsort(keys)
     lexicon = Lexicon(keys[order], counts[order], items[order], own_items)

@@ -108,7 +108,7 @@ def nearest_neighbours(
     k: int = 5,
     sample_rows: int = 16_384,
     part_rows: int = 4_096,
-    probe_mass: float = 0.85,
+    probe_mass: float = 0.9,
     block_rows: int = 8_192,
 ) -> DataFrame:
     """The k nearest other rows of each query row: (query_id, rank, vec_id, score).
