@@ -23,10 +23,13 @@ from pyspark.sql import types as T
 from salesmart.functions.dates import parse_date
 from salesmart.schema import FIELD_TYPES, STAGING_COLUMNS, text_limit
 from salesmart.sources import csv_files
-from salesmart.workspace import TableStore
+from salesmart.workspace import TableStore, read_json_rows
 
 FIELDS = len(STAGING_COLUMNS)
 
+# A cast also takes type suffixes, as in 1.5f, which are no part of a number.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -50,6 +53,8 @@ def typed(column: str) -> Column:
     present = F.when(text != "", text)
     if isinstance(kind, T.DateType):
         return parse_date(present)
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        present = F.when(present.rlike(NUMBER), present)
     return present.try_cast(kind)
 
 
@@ -126,10 +131,7 @@ class CsvLoader:
 
     def _own_attempts(self) -> DataFrame | None:
         committed = self.batches.read_all("loads")
-        try:
-            started = self.spark.read.schema(LOG_SCHEMA).json(self.attempts_path)
-        except Exception:
-            started = None
+        started = read_json_rows(self.spark, LOG_SCHEMA, self.attempts_path)
         parts = [p for p in (committed, started) if p is not None]
         if not parts:
             return None

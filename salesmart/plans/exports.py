@@ -2,13 +2,11 @@
 
 Files stand in for the live stores: each target is a ``TableStore`` folder whose
 tables are written into a fresh version and published together, so a reader sees
-either the previous export or the new one, never a mix.  Targets that a live store
-would update by key (wide rows, graph, documents, key-value records) are merged
-by key here too: rows of the previous version whose key is not re-sent stay, rows
-whose key is re-sent are replaced.  A rerun therefore never duplicates a row.
+either the previous export or the new one, never a mix.  Every export is the whole
+state of the marts, so keys that the marts no longer hold go, and a rerun never
+duplicates a row.
 
-Every export is a projection of the marts plus, for merged targets, one anti join
-on the key; nothing is collected to the driver.
+Every export is a projection of the marts; nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -19,19 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.plans.marts import MART_KEYS
-from salesmart.workspace import TableStore, Version
+from salesmart.workspace import TableStore
 
 MEASURES = ("sales_count", "units", "revenue")
 
-# Wide-row primary keys: (partition key, clustering key) per mart.  The entity id
-# leads, so partitions spread evenly over the cluster and the key is unique.
-WIDE_ROW_KEYS: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {
-    "mart_products": (("product_id",), ("product_category",)),
-    "mart_customers": (("customer_id",), ("customer_country",)),
-    "mart_time": (("year",), ("month",)),
-    "mart_stores": (("store_id",), ("store_country",)),
-    "mart_suppliers": (("supplier_id",), ("supplier_country",)),
-    "mart_quality": (("product_id",), ("product_name",)),
+# Wide-row primary keys: (partition key, clustering key) per mart.  Both come from the
+# entity id alone, so a changed attribute never makes a second row.  The bucket is a
+# column of its own and groups ids into partitions of a useful size.
+BUCKETS = 1024
+WIDE_ROW_KEYS: dict[str, tuple[str, str]] = {
+    "mart_products": ("product_bucket", "product_id"),
+    "mart_customers": ("customer_bucket", "customer_id"),
+    "mart_time": ("year", "month"),
+    "mart_stores": ("store_bucket", "store_id"),
+    "mart_suppliers": ("supplier_bucket", "supplier_id"),
+    "mart_quality": ("product_bucket", "product_id"),
 }
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -44,32 +44,6 @@ def row_key(mart: str) -> Column:
     return F.col(MART_KEYS[mart][0]).cast("string")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
-def merge_by_key(previous: DataFrame | None, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert: previous rows whose key is not in ``incoming``, then all of ``incoming``."""
-    if previous is None:
-        return incoming
-    kept = previous.join(incoming.select(*keys), _null_safe_on(previous, incoming, keys), "left_anti")
-    return kept.unionByName(incoming)
-
-
-def _previous(store: TableStore, name: str) -> DataFrame | None:
-    current = store.current()
-    if current is None or name not in current[1]:
-        return None
-    return store.read(name)
-
-
-def _write_merged(store: TableStore, version: Version, name: str, df: DataFrame, keys: Sequence[str]) -> int:
-    return version.write(name, merge_by_key(_previous(store, name), df, keys))
-
-
 # ---------------------------------------------------------------- columnar
 
 
@@ -126,26 +100,27 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def export_wide_rows(marts: dict[str, DataFrame], store: TableStore) -> DataFrame:
     """One wide-row table per mart with a (partition key, clustering key) primary key.
 
-    The key is checked for uniqueness before anything is written; rows are then
-    upserted by key into the previous export.
+    The key is checked for uniqueness before anything is written.
     """
+    tables = {}
     for name, df in marts.items():
         partition, clustering = WIDE_ROW_KEYS[name]
-        dupes = duplicate_keys(df, [*partition, *clustering]).first()["duplicate_keys"]
+        if partition not in df.columns:
+            df = df.withColumn(partition, F.pmod(clustering, F.lit(BUCKETS)).cast("int"))
+        dupes = duplicate_keys(df, [partition, clustering]).first()["duplicate_keys"]
         if dupes:
             raise ValueError(f"{name}: {dupes} duplicate wide-row keys")
+        tables[name] = df
     version = store.begin()
     rows = []
-    for name, df in marts.items():
-        partition, clustering = WIDE_ROW_KEYS[name]
-        keys = [*partition, *clustering]
-        _write_merged(store, version, name, df.repartition(*partition), keys)
+    for name, df in tables.items():
+        keys = list(WIDE_ROW_KEYS[name])
+        version.write(name, df.repartition(keys[0]))
         back = version.read(name)
         rows.append(
             (
                 name,
-                ",".join(partition),
-                ",".join(clustering),
+                *keys,
                 back.count(),
                 duplicate_keys(back, keys).first()["duplicate_keys"],
             )
@@ -225,11 +200,11 @@ def graph_elements(marts: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
 
 
 def export_graph(marts: dict[str, DataFrame], store: TableStore) -> DataFrame:
-    """Write nodes and edges, merged by (label, key) and (label, key, target)."""
+    """Write nodes and edges; both are unique by label and keys."""
     nodes, edges = graph_elements(marts)
     version = store.begin()
-    _write_merged(store, version, "nodes", nodes, ["label", "key"])
-    _write_merged(store, version, "edges", edges, ["label", "key", "target"])
+    version.write("nodes", nodes)
+    version.write("edges", edges)
     version.publish()
     return (
         version.read("nodes")
@@ -256,10 +231,10 @@ def mart_documents(name: str, df: DataFrame) -> DataFrame:
 
 
 def export_documents(marts: dict[str, DataFrame], store: TableStore) -> DataFrame:
-    """One collection per mart; documents replaced by _id on rerun."""
+    """One collection per mart; one document per mart row."""
     version = store.begin()
     for name, df in marts.items():
-        _write_merged(store, version, name, mart_documents(name, df), ["collection", "_id"])
+        version.write(name, mart_documents(name, df))
     version.publish()
     out = None
     for name in marts:
@@ -276,12 +251,12 @@ def mart_records(name: str, df: DataFrame) -> DataFrame:
 
 
 def export_key_values(marts: dict[str, DataFrame], store: TableStore) -> DataFrame:
-    """Every mart row as one record keyed '<mart>:<row key>', overwritten by key."""
+    """Every mart row as one record keyed '<mart>:<row key>', unique by key."""
     records = None
     for name, df in marts.items():
         part = mart_records(name, df)
         records = part if records is None else records.unionByName(part)
     version = store.begin()
-    _write_merged(store, version, "records", records, ["record_key"])
+    version.write("records", records)
     version.publish()
     return version.read("records")

@@ -1,10 +1,10 @@
 """The whole pipeline in one restartable run: star, snowflake, marts, exports.
 
-Each step publishes its tables atomically (see ``salesmart.workspace``), and the
-exports that live stores would update by key are merged by key, so running a step
-again never duplicates a row.  A progress log (one JSON row per finished step)
+Each step publishes its tables atomically (see ``salesmart.workspace``), and every
+export holds the whole state of the marts, so running a step again never duplicates
+a row.  A progress log (one JSON row per finished step)
 makes a rerun after a failure resume the unfinished run at the step that failed
-instead of starting over; a run that finished is never resumed, so the next call
+instead of starting over, as long as the input files are the same; a run that finished is never resumed, so the next call
 refreshes everything from the input again.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from salesmart.operators.integrity import union_all
 from salesmart.plans import builds, exports
-from salesmart.workspace import TableStore, new_run_id
+from salesmart.workspace import TableStore, input_fingerprint, new_run_id, read_json_rows
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +29,7 @@ PROGRESS_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType()),
         T.StructField("step", T.StringType()),
         T.StructField("finished_at", T.TimestampNTZType()),
+        T.StructField("source", T.StringType()),
     ]
 )
 
@@ -52,24 +53,24 @@ class ProgressLog:
         self.path = path
 
     def _rows(self) -> list:
-        try:
-            return self.spark.read.schema(PROGRESS_SCHEMA).json(self.path).collect()
-        except Exception:
-            return []
+        rows = read_json_rows(self.spark, PROGRESS_SCHEMA, self.path)
+        return [] if rows is None else rows.collect()
 
-    def resume_or_start(self) -> tuple[str, set[str]]:
-        """The newest run that has not finished and its finished steps, or a new run."""
+    def resume_or_start(self, source: str) -> tuple[str, set[str]]:
+        """The newest run and its finished steps if it has not finished and had the same input, or a new run."""
         steps: dict[str, set[str]] = {}
+        sources: dict[str, str] = {}
         for row in self._rows():
             steps.setdefault(row.run_id, set()).add(row.step)
+            sources[row.run_id] = row.source
         if steps:
             latest = max(steps)
-            if DONE not in steps[latest]:
+            if DONE not in steps[latest] and sources[latest] == source:
                 return latest, steps[latest]
         return new_run_id(), set()
 
-    def mark(self, run_id: str, step: str) -> None:
-        row = [(run_id, step, dt.datetime.now())]
+    def mark(self, run_id: str, step: str, source: str) -> None:
+        row = [(run_id, step, dt.datetime.now(), source)]
         self.spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(self.path)
 
 
@@ -90,7 +91,8 @@ class Pipeline:
         ``fail_at`` names a step to fail before it starts; it exists to exercise the
         restart path.
         """
-        run_id, finished = self.progress.resume_or_start()
+        source = input_fingerprint(raw)
+        run_id, finished = self.progress.resume_or_start(source)
         if finished:
             log.info("resuming run %s after %s", run_id, sorted(finished))
 
@@ -100,7 +102,7 @@ class Pipeline:
             if name == fail_at:
                 raise RuntimeError(f"stopped before {name}")
             work()
-            self.progress.mark(run_id, name)
+            self.progress.mark(run_id, name, source)
             log.info("run %s: %s finished", run_id, name)
 
         step("star", lambda: builds.build_star(raw, self.star))
@@ -111,7 +113,7 @@ class Pipeline:
         step("marts", lambda: builds.build_marts(builds.read_star(self.star), self.marts))
         for name, folder, export in EXPORTS:
             step(name, lambda export=export, folder=folder: export(self.read_marts(), self.exports[folder]))
-        self.progress.mark(run_id, DONE)
+        self.progress.mark(run_id, DONE, source)
         return self.sizes()
 
     def read_marts(self) -> dict[str, DataFrame]:

@@ -8,9 +8,9 @@ field is NULL, a quoted empty field ("") is the empty string.
 
 Reading keeps the work splittable.  Files are read as text, so large files are
 split across tasks, and each line gets back its number in its file.  Records are
-then assembled from lines by quote parity: a line starts a record exactly when
-the lines before it in its file hold an even number of double quotes.  Both steps
-are running totals in file order (``salesmart.operators.prefix``), which never
+then assembled from lines: a line ends a record unless a quoted field is open at its
+end.  Only a quote at the start of a field opens one, so a stray quote inside an
+unquoted field (5" tank) is plain text.  These steps are running totals in file order (``salesmart.operators.prefix``), which never
 put a whole file into one task.  Each record's fields are then parsed by Spark's
 CSV parser (``from_csv``) with a declared all-text schema, and the field count is
 taken from the record text outside quoted sections.
@@ -42,8 +42,12 @@ CSV_OPTIONS = {
 
 TEXT_DDL = ", ".join(f"`{c}` STRING" for c in STAGING_COLUMNS)
 
-# A quoted section of a record: opening quote, text with doubled quotes, closing quote.
-QUOTED = r'"[^"]*(?:""[^"]*)*"'
+# A quoted field (doubled quotes inside), and a whole field of either kind.  Possessive
+# repetition keeps the matching linear and stops a doubled quote from closing a field.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD = rf'(?:{QUOTED}[^,]*+|(?!")[^,]*+)'
+CLOSED_FROM_OUTSIDE = f"^{FIELD}(?:,{FIELD})*+$"
+CLOSED_FROM_INSIDE = rf'^[^"]*+(?:""[^"]*+)*+"[^,]*+(?:,{FIELD})*+$'
 
 
 def write_files(lines: DataFrame, folder: str) -> None:
@@ -91,14 +95,19 @@ def records(lines: DataFrame) -> DataFrame:
     ``line_number`` is the record's first line.  Line 1 of each file is the header;
     empty lines between records hold no record.
     """
-    quotes = lines.withColumn(
-        "_quotes", (F.length("line") - F.length(F.regexp_replace("line", '"', ""))).cast("long")
+    # A line either fixes whether a quoted field is open at its end, or keeps or turns
+    # around what holds at its start.  Since the last line that fixes it, turns add up.
+    after_closed = ~F.col("line").rlike(CLOSED_FROM_OUTSIDE)
+    after_open = ~F.col("line").rlike(CLOSED_FROM_INSIDE)
+    effects = lines.select(
+        "*", (after_closed == after_open).cast("long").alias("_fixes"), after_closed.cast("long").alias("_turns")
     )
-    parity = running_total(quotes, ["file_name"], ["line_number"], "_quotes", "_through")
-    starts = parity.withColumn(
-        "_starts", (((F.col("_through") - F.col("_quotes")) % 2) == 0).cast("long")
+    fixed = running_total(effects, ["file_name"], ["line_number"], "_fixes", "_since")
+    turned = running_total(fixed, ["file_name", "_since"], ["line_number"], "_turns", "_open")
+    ended = turned.withColumn("_ends", (F.col("_open") % 2 == 0).cast("long"))
+    numbered = running_total(ended, ["file_name"], ["line_number"], "_ends", "_through").withColumn(
+        "_record", F.col("_through") - F.col("_ends")
     )
-    numbered = running_total(starts, ["file_name"], ["line_number"], "_starts", "_record")
     grouped = numbered.groupBy("file_name", "_record").agg(
         F.min("line_number").alias("line_number"),
         F.array_sort(F.collect_list(F.struct("line_number", "line"))).alias("_lines"),
@@ -111,15 +120,21 @@ def records(lines: DataFrame) -> DataFrame:
 
 def field_count(record: str = "record") -> F.Column:
     """Number of fields of a record: commas outside quoted sections, plus one."""
-    bare = F.regexp_replace(F.col(record), QUOTED, "")
+    bare = F.regexp_replace(F.col(record), f"(^|,){QUOTED}[^,]*+", "$1")
     return (F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1).cast("int")
 
 
 def parse_fields(records_df: DataFrame) -> DataFrame:
-    """Records with their field count and the 50 fields as text (``fields.<column>``)."""
-    return records_df.select(
+    """Records with their field count and the 50 fields as text (``fields.<column>``).
+
+    Only records with the right number of fields are parsed; the others have null fields.
+    """
+    counted = records_df.withColumn("field_count", field_count())
+    return counted.select(
         "file_name",
         "line_number",
-        field_count().alias("field_count"),
-        F.from_csv(F.col("record"), TEXT_DDL, CSV_OPTIONS).alias("fields"),
+        "field_count",
+        F.from_csv(
+            F.when(F.col("field_count") == len(STAGING_COLUMNS), F.col("record")), TEXT_DDL, CSV_OPTIONS
+        ).alias("fields"),
     )

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 import tempfile
@@ -22,6 +23,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,12 +52,26 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
         return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("no shared folder: set spark.checkpoint.dir for this session")
 
 
+def read_json_rows(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
+    """Rows stored as JSON below ``path``, or None if nothing was ever written there.
+
+    Only a missing path counts as empty: any other error is raised, or a short failure of
+    the storage would look like a store without history.
+    """
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def job_root(spark: SparkSession, job: str) -> str:
     """Stable folder of one job below the shared root."""
     return f"{shared_root(spark)}/salesmart/{job}"
@@ -181,9 +197,8 @@ class TableStore:
 
     def find(self, source: str) -> Version | None:
         """The newest published version built from ``source``, or None."""
-        try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
-        except Exception:
+        manifest = read_json_rows(self.spark, MANIFEST_SCHEMA, self.manifest_path)
+        if manifest is None:
             return None
         latest = manifest.where(F.col("source") == source).orderBy(F.col("run_id").desc()).limit(1).collect()
         if not latest:
@@ -194,9 +209,8 @@ class TableStore:
 
     def current(self) -> tuple[str, dict[str, int]] | None:
         """Newest published version folder and its table counts, or None."""
-        try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
-        except Exception:
+        manifest = read_json_rows(self.spark, MANIFEST_SCHEMA, self.manifest_path)
+        if manifest is None:
             return None
         latest = manifest.orderBy(F.col("run_id").desc()).limit(1).collect()
         if not latest:
@@ -205,9 +219,8 @@ class TableStore:
 
     def published(self) -> list[tuple[str, str, dict[str, int]]]:
         """Every published version as (run_id, folder, table counts), oldest first."""
-        try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
-        except Exception:
+        manifest = read_json_rows(self.spark, MANIFEST_SCHEMA, self.manifest_path)
+        if manifest is None:
             return []
         rows = manifest.orderBy("run_id").collect()
         return [(r["run_id"], r["version_path"], json.loads(r["tables"])) for r in rows]

@@ -138,3 +138,36 @@ def test_resume_skips_committed_files_and_reruns_cleanly(spark, data_dir):
     assert loader.load(lines, log).count() == 0
     assert loader.staging().count() == sum(r.records for r in first.values())
     assert loader.quarantine().count() == sum(r.rejected for r in first.values())
+
+
+def made_up_lines(spark, records):
+    """One export file with the given record texts (made up for the test)."""
+    from salesmart.schema import STAGING_COLUMNS
+
+    lines = "\n".join([",".join(STAGING_COLUMNS), *records]).split("\n")
+    return spark.createDataFrame(
+        [("made up.csv", i, line) for i, line in enumerate(lines, 1)], "file_name string, line_number long, line string"
+    )
+
+
+def made_up_record(**fields):
+    from salesmart.schema import STAGING_COLUMNS
+
+    return ",".join(fields.get(c, "") for c in STAGING_COLUMNS)
+
+
+def test_a_stray_quote_loses_no_record(spark):
+    records = [
+        made_up_record(id="1", store_name='5" tank'),
+        made_up_record(id="2", product_description='"one, ""two""\nthree"'),
+        made_up_record(id="3", store_name='6" tank', product_description='"a ""b"", c"'),
+        "," * 21_000,
+        made_up_record(id="5", product_price="1.5f"),
+        made_up_record(id="6", product_price="1.5"),
+    ]
+    folder = tempfile.mkdtemp(prefix="run-csv-", dir="/tmp") + "/files"
+    found = csv_load.load_records(spark, made_up_lines(spark, records), folder).orderBy("line_number").collect()
+    assert [r.reason for r in found] == [None, None, None, "field_count", "bad_value", None]
+    assert found[0].fields.store_name == '5" tank'
+    assert found[1].fields.product_description == 'one, "two"\nthree'
+    assert found[2].fields.product_description == 'a "b", c'

@@ -56,7 +56,8 @@ def test_wide_rows_upsert_keeps_one_row_per_key(spark, marts):
         assert r.row_count == marts[r.mart_name].count()
         key_columns = r.partition_key.split(",") + r.clustering_key.split(",")
         assert set(MART_KEYS[r.mart_name]) <= set(key_columns)
-        assert _rows(store.read(r.mart_name)) == _rows(marts[r.mart_name])
+        mart = marts[r.mart_name]
+        assert _rows(store.read(r.mart_name).select(*mart.columns)) == _rows(mart)
 
 
 def _canonical(row: dict) -> str:
@@ -143,3 +144,39 @@ def test_refresh_resumes_after_failure(spark, tiny_dir):
     assert got == want
     stages = {r[0] for r in want}
     assert stages == {"star", "snowflake", "mart", "export"}
+
+
+def test_exports_hold_exactly_the_current_marts(spark, marts):
+    changed = dict(marts)
+    some_id = marts["mart_products"].agg(F.max("product_id")).first()[0]
+    changed["mart_products"] = (
+        marts["mart_products"]
+        .where(F.col("product_id") != some_id)
+        .withColumn("product_category", F.lit("Moved"))
+        .checkpoint()
+    )
+    rows = sum(df.count() for df in changed.values())
+    for name, export in (("documents", exports.export_documents), ("key_values", exports.export_key_values)):
+        store = _store(spark, f"changed_{name}")
+        export(marts, store)
+        assert export(changed, store).count() == rows
+    store = _store(spark, "changed_wide")
+    exports.export_wide_rows(marts, store)
+    report = {r.mart_name: r.row_count for r in exports.export_wide_rows(changed, store).collect()}
+    assert report["mart_products"] == changed["mart_products"].count()
+    store = _store(spark, "changed_graph")
+    exports.export_graph(marts, store)
+    again = exports.export_graph(changed, store)
+    nodes, edges = exports.graph_elements(changed)
+    assert again.count() == nodes.count() + edges.count()
+
+
+def test_refresh_resumes_only_for_the_same_input(spark, tiny_dir, odd_dir):
+    pipeline = refresh.Pipeline(spark, tempfile.mkdtemp(prefix="run-refresh-", dir="/tmp"))
+    with pytest.raises(RuntimeError):
+        pipeline.run(read_raw_sales(spark, odd_dir), fail_at="marts")
+    after = pipeline.run(read_raw_sales(spark, tiny_dir))
+    clean = refresh.Pipeline(spark, tempfile.mkdtemp(prefix="run-refresh-", dir="/tmp")).run(
+        read_raw_sales(spark, tiny_dir)
+    )
+    assert sorted(after.collect()) == sorted(clean.collect())
