@@ -86,14 +86,12 @@ def piece_model_path() -> str:
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives the text back."""
     codec = PieceCodec(spark, model_path or piece_model_path())
-    encoded = read_table(spark, data_dir, "documents").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), codec.encode(F.col("text")).alias("pieces")
-    )
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("both"))
     return encoded.select(
         "doc_id",
-        F.size("pieces").cast("long").alias("n_pieces"),
-        (codec.decode(F.col("pieces")) == F.col("text")).alias("restored"),
-        "pieces",
+        F.size("both.pieces").cast("long").alias("n_pieces"),
+        F.col("both.restored").alias("restored"),
+        F.col("both.pieces").alias("pieces"),
     )
 
 

@@ -20,6 +20,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
@@ -264,7 +265,7 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray, spelled: list[bytes]) -> str:
         """Text of piece ids; ``spelled`` comes from ``spelling``."""
-        text = b"".join([spelled[i] for i in ids]).decode("utf-8", "replace")
+        text = b"".join(map(spelled.__getitem__, np.asarray(ids).tolist())).decode("utf-8", "replace")
         return text[1:] if self.dummy_prefix and text.startswith(" ") else text
 
     def spelling(self) -> list[bytes]:
@@ -274,6 +275,19 @@ class PieceModel:
         return [(plain | unknown).get(int(t), lambda p: b"")(p) for p, t in zip(self.pieces, self.types)]
 
 
+def encoded_rows(model: PieceModel, texts: pd.Series, known: dict[str, np.ndarray]) -> list[np.ndarray]:
+    found = []
+    for start, end in slices(texts):
+        found += model.encode([t if isinstance(t, str) else None for t in texts.iloc[start:end]], known)
+    return found
+
+
+def int_lists(rows: list[np.ndarray]) -> pa.Array:
+    """An Arrow array of int lists, without a Python object for each number."""
+    offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *rows]))
+
+
 @dataclass
 class PieceCodec:
     """Column functions for one model, which is sent to the executors once.
@@ -290,17 +304,28 @@ class PieceCodec:
         self.model = self.spark.sparkContext.broadcast(PieceModel.load(self.path))
 
     def encode(self, text: Column) -> Column:
+        """Piece ids of each text, as an array of int."""
         sent, known = self.model, {}
 
-        @F.pandas_udf("array<int>")
-        def pieces(texts: pd.Series) -> pd.Series:
-            found = []
-            for start, end in slices(texts):
-                found += sent.value.encode([t if isinstance(t, str) else None for t in texts.iloc[start:end]], known)
-            return pd.Series(found, index=texts.index, dtype=object)
+        @F.arrow_udf("array<int>")
+        def pieces(texts: pa.Array) -> pa.Array:
+            return int_lists(encoded_rows(sent.value, texts.to_pandas(), known))
 
         return pieces(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of ``pieces`` and ``restored``: whether decoding them gives the text back."""
+        sent, known = self.model, {}
+
+        @F.arrow_udf("pieces array<int>, restored boolean")
+        def both(texts: pa.Array) -> pa.Array:
+            model, series = sent.value, texts.to_pandas()
+            rows, spelled = encoded_rows(model, series, known), model.spelling()
+            restored = [model.decode(ids, spelled) == (text or "") for ids, text in zip(rows, series)]
+            return pa.StructArray.from_arrays([int_lists(rows), pa.array(restored, pa.bool_())], ["pieces", "restored"])
+
+        return both(text)
+
     def decode(self, ids: Column) -> Column:
         sent = self.model
 
