@@ -15,6 +15,7 @@ only such transitions, and a single path is left.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -32,7 +33,7 @@ UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 NONE = np.float32(-np.inf)
-KEPT_UNITS = 300_000
+KEPT_UNITS = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(_BASE)
@@ -95,6 +96,8 @@ class PieceModel:
     merge_scores: np.ndarray = field(init=False)
     first: np.ndarray = field(init=False)
     last: np.ndarray = field(init=False)
+    pair_seen: np.ndarray | None = None
+    pair_apart: np.ndarray | None = None
 
     @staticmethod
     def load(path: str) -> "PieceModel":
@@ -170,6 +173,28 @@ class PieceModel:
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging the text of two BPE pieces gives these two pieces again.
 
+        Each pair's answer is kept in the slot of its hash until another pair takes it.
+        """
+        if self.pair_seen is None:
+            self.pair_seen, self.pair_apart = np.full(1 << 22, -1, dtype=np.int64), np.zeros(1 << 22, dtype=bool)
+        pair = left * len(self.pieces) + right
+        slot = HashLookup.slots(pair.view(np.uint64))
+        apart = self.pair_apart[slot]
+        new = np.flatnonzero(self.pair_seen[slot] != pair)
+        if len(new):
+            distinct, where = np.unique(pair[new], return_inverse=True)
+            answers = self._replay(distinct // len(self.pieces), distinct % len(self.pieces))
+            apart[new] = answers[where]
+            # of pairs that share a slot, the one written last stays, with its own answer
+            slot = HashLookup.slots(distinct.view(np.uint64))
+            self.pair_seen[slot] = distinct
+            kept = self.pair_seen[slot] == distinct
+            self.pair_apart[slot[kept]] = answers[kept]
+        return apart
+
+    def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The answers of ``stay_apart``, worked out.
+
         Replays the merges of both pieces, best first and leftmost among equals, and
         looks for a merge across their border that comes before them.
         """
@@ -190,54 +215,67 @@ class PieceModel:
             open_ = open_[go_on]
         return apart
 
-    def search(self, words: list[str]) -> list[list[int]]:
-        """Piece ids of words of equal length; characters without a piece become bytes or unknown."""
+    def search(self, words: list[str]) -> list[bytes]:
+        """Piece ids (as packed int32) of words of equal length.
+
+        Characters without a piece become bytes or unknown.
+        """
         codes = code_points(words)
         rows, size = codes.shape
         sums = np.ascontiguousarray(running_hashes(codes).T)
         back = np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, _BACK)]), dtype=np.uint64)
-        best = np.full((size + 1, rows), NONE, dtype=np.float32 if self.kind == BPE else np.float64)
-        best[0] = 0
+        best = np.zeros((size + 1, rows))
         piece = np.full((size + 1, rows), self.unknown, dtype=np.int64)
         start = np.zeros((size + 1, rows), dtype=np.int32)
         strange = float(self.scores.min()) - 10
         for end in range(1, size + 1):
-            for begin in range(max(0, end - self.longest), end):
-                open_ = best[begin] > NONE
-                if self.kind == BPE:
-                    open_ &= best[end] == NONE
-                here = np.flatnonzero(open_)
-                number = self.by_hash.get((sums[end][here] - sums[begin][here]) * back[begin])
-                if begin < end - 1:
-                    known = np.flatnonzero(number >= 0)
-                    here, number = here[known], number[known]
-                found = np.where(number >= 0, number, self.unknown)
-                if self.kind == BPE:
-                    if begin:
-                        apart = self.stay_apart(piece[begin][here], found)
-                        here, found = here[apart], found[apart]
-                    total = 0
-                else:
-                    total = best[begin][here] + np.where(number >= 0, self.scores[found], strange)
-                    better = total > best[end][here]
-                    here, found, total = here[better], found[better], total[better]
-                best[end][here], piece[end][here], start[end][here] = total, found, begin
-        piece, start = piece.T.tolist(), start.T.tolist()
-        paths: list[list[int]] = []
-        for row, word in enumerate(words):
-            path, end = [], size
-            while end:
-                number = piece[row][end]
-                path += self._spelled(word[end - 1])[::-1] if number == self.unknown else [number]
-                end = start[row][end]
-            paths.append(path[::-1])
-        return paths
+            first = max(0, end - self.longest)
+            hashes = (sums[end] - sums[first:end]) * back[first:end, None]
+            number = self.by_hash.get(hashes.ravel()).reshape(hashes.shape)
+            possible = number >= 0
+            possible[-1] = True
+            begin, row = np.nonzero(possible)
+            found = number[begin, row]
+            begin_at = begin + first
+            total = np.full(number.shape, -np.inf)
+            if self.kind == BPE:
+                apart = self.stay_apart(piece[begin_at, row], np.where(found >= 0, found, self.unknown))
+                total[begin, row] = np.where(apart | (begin_at == 0), 0, -np.inf)
+            else:
+                total[begin, row] = best[begin_at, row] + np.where(found >= 0, self.scores[found], strange)
+            choice = total.argmax(axis=0)
+            number = number[choice, np.arange(rows)]
+            best[end] = total[choice, np.arange(rows)]
+            piece[end] = np.where(number >= 0, number, self.unknown)
+            start[end] = choice + first
+        return self._paths(words, piece, start)
+
+    def _paths(self, words: list[str], piece: np.ndarray, start: np.ndarray) -> list[bytes]:
+        """Follow the backpointers of all words together, from their ends."""
+        every, end = np.arange(len(words)), np.full(len(words), len(piece) - 1)
+        steps = []
+        while end.any():
+            steps.append(np.where(end > 0, piece[end, every], -1).astype(np.int32))
+            end = start[end, every]
+        paths = np.stack(steps[::-1], axis=1)
+        packed, width = paths.tobytes(), 4 * len(steps)
+        sizes = 4 * np.count_nonzero(paths >= 0, axis=1)
+        stops = width * (every + 1)
+        found = [packed[a:b] for a, b in zip((stops - sizes).tolist(), stops.tolist())]
+        for row in np.flatnonzero((paths == self.unknown).any(axis=1)).tolist():
+            numbers, at = [], len(piece) - 1
+            while at:
+                number = int(piece[at, row])
+                numbers += self._spelled(words[row][at - 1])[::-1] if number == self.unknown else [number]
+                at = int(start[at, row])
+            found[row] = np.array(numbers[::-1], dtype=np.int32).tobytes()
+        return found
 
     def _spelled(self, character: str) -> list[int]:
         return [self.byte_ids[b] for b in character.encode("utf-8", "replace")] if self.byte_ids else [self.unknown]
 
-    def encode_words(self, words: list[str]) -> dict[str, np.ndarray]:
-        """Piece ids of distinct words, searched in groups of equal length."""
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Piece ids of distinct words as packed int32, searched in groups of equal length."""
         by_size: dict[int, list[str]] = {}
         for word in words:
             by_size.setdefault(len(word), []).append(word)
@@ -246,22 +284,20 @@ class PieceModel:
             rows = max(1, 2_000_000 // (size + 1))
             for at in range(0, len(group), rows):
                 part = group[at : at + rows]
-                found.update(zip(part, (np.array(p, dtype=np.int32) for p in self.search(part))))
+                found.update(zip(part, self.search(part)))
         return found
 
-    def encode(self, texts: list[str | None], known: dict[str, np.ndarray]) -> list[np.ndarray]:
+    def encode(self, texts: list[str | None], known: dict[str, bytes]) -> list[np.ndarray]:
         """Piece ids of each text.  ``known`` keeps up to ``KEPT_UNITS`` words between calls."""
         prefix = SPACE if self.dummy_prefix else ""
         units = [UNIT.findall(prefix + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = self.encode_words(list({u for text in units for u in text if u not in known}))
-        both = known if len(known) + len(new) <= KEPT_UNITS else {}
-        if both is known:
-            known.update(new)
-            look = known.__getitem__
-        else:
-            look = lambda u: new[u] if u in new else known[u]
-        empty = np.zeros(0, dtype=np.int32)
-        return [np.concatenate([look(u) for u in text]) if text else empty for text in units]
+        new = self.encode_words(set().union(*units).difference(known))
+        known.update(new)
+        found = [np.frombuffer(b"".join(map(known.__getitem__, text)), dtype=np.int32) for text in units]
+        if len(known) > KEPT_UNITS:
+            for unit in new:
+                del known[unit]
+        return found
 
     def decode(self, ids: np.ndarray, spelled: list[bytes]) -> str:
         """Text of piece ids; ``spelled`` comes from ``spelling``."""
@@ -275,7 +311,7 @@ class PieceModel:
         return [(plain | unknown).get(int(t), lambda p: b"")(p) for p, t in zip(self.pieces, self.types)]
 
 
-def encoded_rows(model: PieceModel, texts: pd.Series, known: dict[str, np.ndarray]) -> list[np.ndarray]:
+def encoded_rows(model: PieceModel, texts: pd.Series, known: dict[str, bytes]) -> list[np.ndarray]:
     found = []
     for start, end in slices(texts):
         found += model.encode([t if isinstance(t, str) else None for t in texts.iloc[start:end]], known)
