@@ -98,11 +98,12 @@ def dense_ids_within(
     """Number rows densely from 1 inside each ``group_col`` value, in ``order_by`` order.
 
     One global numbering over (group, order) is made with ``dense_ids``; each group's
-    first global id (one row per group) is then subtracted.  No group is ever
-    gathered into one task, however large it is.
+    first global id (one row per group) is then subtracted.  The first ids are
+    rebalanced, so both sides of that join are shuffled and adaptive execution can
+    split a large group over several tasks.
     """
     numbered = dense_ids(df, [group_col, *order_by], "_global", partitions=partitions)
-    starts = numbered.groupBy(group_col).agg(F.min("_global").alias("_start"))
+    starts = numbered.groupBy(group_col).agg(F.min("_global").alias("_start")).hint("rebalance")
     return (
         numbered.join(starts, group_col)
         .withColumn(id_col, (F.col("_global") - F.col("_start") + 1).cast("long"))

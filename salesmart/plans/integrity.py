@@ -194,18 +194,18 @@ def snow_star_consistency(star, snow) -> DataFrame:
 def latest_tie_customers(staging: DataFrame) -> DataFrame:
     """Customers whose latest attributes depend on the tie-break within their latest day.
 
-    Distinct (customer, day, attributes) combinations are formed first (map-side
-    combined), so a customer with many rows costs little; the latest day per
-    customer (NULL lowest) is then joined back and variants counted.
+    The rows of a day differ exactly when their least and greatest attributes do.
+    Both are aggregates that combine on the map side, as is the choice of the latest
+    day (NULL lowest), so a customer with very many rows or days costs no more.
     """
-    attrs = [src for _, src in CUSTOMERS.attributes]
+    attributes = F.struct(*[src for _, src in CUSTOMERS.attributes])
     key = "sale_customer_id"
     rows = staging.where(F.col(key).isNotNull())
-    combos = rows.groupBy(key, LATEST_ORDER[0], *attrs).agg(F.count(F.lit(1)).alias("_n"))
-    latest_day = combos.groupBy(key).agg(F.max(LATEST_ORDER[0]).alias("_day"))
-    at_latest = combos.join(latest_day, key).where(F.col(LATEST_ORDER[0]).eqNullSafe(F.col("_day")))
-    variants = at_latest.groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
-    return variants.agg(
+    days = rows.groupBy(key, F.col(LATEST_ORDER[0]).alias("_day")).agg(
+        (~F.min(attributes).eqNullSafe(F.max(attributes))).alias("_differs")
+    )
+    latest = days.groupBy(key).agg(F.max(F.struct("_day", "_differs"))["_differs"].alias("_differs"))
+    return latest.agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"),
-        F.count_if(F.col("_variants") > 1).cast("bigint").alias("tie_dependent"),
+        F.count_if("_differs").cast("bigint").alias("tie_dependent"),
     )

@@ -319,12 +319,13 @@ def literal_fact_size(staging: DataFrame) -> DataFrame:
 
     Sales are first grouped by their five match values (map-side combined), so each
     distinct combination meets the per-key counts once instead of once per sale.
+    The counts are rebalanced, so that adaptive execution can split a hot key.
     """
     keys = list(LITERAL_MATCH.values())
     combos = staging.where(F.col("sale_date").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     product = F.lit(1).cast("decimal(38,0)")
     for entity, key in LITERAL_MATCH.items():
-        combos = combos.join(literal_match_counts(staging, entity), key, "left")
+        combos = combos.join(literal_match_counts(staging, entity).hint("rebalance"), key, "left")
         product = product * F.coalesce(F.col(f"_n_{entity}"), F.lit(0)).cast("decimal(38,0)")
     sized = combos.withColumn("_each", product.cast("decimal(38,0)"))
     staged = staging.agg(F.count(F.lit(1)).cast("bigint").alias("n")).scalar()
