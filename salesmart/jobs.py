@@ -147,6 +147,11 @@ def report_customer_avg_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_avg_check(load_star(spark, data_dir))
 
 
+def report_customer_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last purchase, active months and revenue per active month of each customer."""
+    return reports.customer_lifetime(load_star(spark, data_dir))
+
+
 def report_sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sales_trends(load_star(spark, data_dir))
 
@@ -171,6 +176,11 @@ def report_store_avg_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.store_avg_check(load_star(spark, data_dir))
 
 
+def report_store_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each product category in each store's revenue."""
+    return reports.store_category_mix(load_star(spark, data_dir))
+
+
 def report_top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_suppliers(load_star(spark, data_dir))
 

@@ -207,6 +207,16 @@ SELECT sale_customer_id AS customer_id, count(*) AS sales_count,
 FROM star_sales GROUP BY 1
 """)
 
+REPORT_CUSTOMER_LIFETIME_SQL = with_star("""
+SELECT sale_customer_id AS customer_id, min(full_date) AS first_purchase, max(full_date) AS last_purchase,
+       count(DISTINCT date_trunc('month', full_date)) AS active_months, count(*) AS sales_count,
+       COALESCE(sum(CAST(sale_total_price AS DOUBLE)), 0) AS revenue,
+       count(*) / count(DISTINCT date_trunc('month', full_date)) AS purchase_frequency,
+       COALESCE(sum(CAST(sale_total_price AS DOUBLE)), 0) / count(DISTINCT date_trunc('month', full_date))
+           AS revenue_per_active_month
+FROM star_sales JOIN star_dates ON sale_date_id = date_id
+GROUP BY sale_customer_id""")
+
 MONTHLY_CTE = f""",
 monthly AS (
   SELECT CAST(d.year AS INT) AS year, CAST(d.month AS INT) AS month, {TOTALS}
@@ -268,6 +278,13 @@ FROM star_sales f JOIN star_stores s ON s.store_id = f.sale_store_id
 GROUP BY 1, 2
 """)
 
+REPORT_STORE_CATEGORY_MIX_SQL = with_star(f"""
+SELECT store_id, store_name, category AS product_category, {TOTALS},
+       COALESCE(sum(CAST(sale_total_price AS DOUBLE)), 0)
+           / NULLIF(sum(sum(CAST(sale_total_price AS DOUBLE))) OVER (PARTITION BY store_id), 0) AS revenue_share
+FROM star_sales JOIN star_products ON sale_product_id = product_id JOIN star_stores ON sale_store_id = store_id
+GROUP BY store_id, store_name, category""")
+
 REPORT_TOP_SUPPLIERS_SQL = with_star("""
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, supplier_id) AS INT) AS rank,
        supplier_id, s.supplier_name, revenue
@@ -571,12 +588,14 @@ DUCKDB_SQL: dict[str, str] = {
     "report_top_customers": REPORT_TOP_CUSTOMERS_SQL,
     "report_customers_by_country": REPORT_CUSTOMERS_BY_COUNTRY_SQL,
     "report_customer_avg_check": REPORT_CUSTOMER_AVG_CHECK_SQL,
+    "report_customer_lifetime": REPORT_CUSTOMER_LIFETIME_SQL,
     "report_sales_trends": REPORT_SALES_TRENDS_SQL,
     "report_period_comparison": REPORT_PERIOD_COMPARISON_SQL,
     "report_monthly_order_size": REPORT_MONTHLY_ORDER_SIZE_SQL,
     "report_top_stores": REPORT_TOP_STORES_SQL,
     "report_sales_by_location": REPORT_SALES_BY_LOCATION_SQL,
     "report_store_avg_check": REPORT_STORE_AVG_CHECK_SQL,
+    "report_store_category_mix": REPORT_STORE_CATEGORY_MIX_SQL,
     "report_top_suppliers": REPORT_TOP_SUPPLIERS_SQL,
     "report_supplier_avg_price": REPORT_SUPPLIER_AVG_PRICE_SQL,
     "report_sales_by_supplier_country": REPORT_SALES_BY_SUPPLIER_COUNTRY_SQL,

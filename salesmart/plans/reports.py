@@ -149,6 +149,30 @@ def customer_avg_check(star: Star) -> DataFrame:
     )
 
 
+def customer_lifetime(star: Star) -> DataFrame:
+    """Per customer: first and last purchase, active months and what an active month brings.
+
+    Facts shrink to one row per customer and month first, so the months need no
+    distinct count over the facts.
+    """
+    per_month = (
+        star.fact_rows("sale_customer_id", "sale_date")
+        .groupBy(F.col("sale_customer_id").alias("customer_id"), F.trunc("sale_date", "month").alias("_month"))
+        .agg(F.min("sale_date").alias("_first"), F.max("sale_date").alias("_last"), *totals())
+    )
+    return per_month.groupBy("customer_id").agg(
+        F.min("_first").alias("first_purchase"),
+        F.max("_last").alias("last_purchase"),
+        F.count(F.lit(1)).cast("bigint").alias("active_months"),
+        F.sum("sales_count").cast("bigint").alias("sales_count"),
+        F.sum("revenue").alias("revenue"),
+    ).select(
+        "*",
+        ratio("sales_count", "active_months").alias("purchase_frequency"),
+        ratio("revenue", "active_months").alias("revenue_per_active_month"),
+    )
+
+
 # ---------------------------------------------------------------- time
 
 
@@ -260,6 +284,36 @@ def store_avg_check(star: Star) -> DataFrame:
     )
 
 
+def store_category_mix(star: Star) -> DataFrame:
+    """What each store sells: totals per product category and their share of the store's revenue.
+
+    The share's window runs over one row per category of a store, not over facts.
+    """
+    sold = star.aggregate(["sale_store_id", "sale_product_id"], totals())
+    categories = star.products.select(
+        F.col("product_id").alias("sale_product_id"), F.col("category").alias("product_category")
+    )
+    mix = (
+        sold.join(categories, "sale_product_id")
+        .groupBy(F.col("sale_store_id").alias("store_id"), "product_category")
+        .agg(
+            F.sum("sales_count").cast("bigint").alias("sales_count"),
+            F.sum("units").cast("bigint").alias("units"),
+            F.sum("revenue").alias("revenue"),
+        )
+        .withColumn("_store_revenue", F.sum("revenue").over(Window.partitionBy("store_id")))
+    )
+    return mix.join(star.stores.select("store_id", "store_name"), "store_id", "left").select(
+        "store_id",
+        "store_name",
+        "product_category",
+        "sales_count",
+        "units",
+        "revenue",
+        ratio("revenue", "_store_revenue").alias("revenue_share"),
+    )
+
+
 # ---------------------------------------------------------------- suppliers
 
 
