@@ -4,9 +4,10 @@ Words are assigned to classes by the exchange algorithm.  The probability of a w
 then P(class | class before) * P(word | class), which needs far fewer counts than a word
 bigram model.
 
-The most frequent words get a class each on their own.  All other words are grouped by
-their last byte, and these groups are assigned to classes like words; within a group a
-word keeps its own count.  So every word of the corpus is counted and none is left out.
+Every training word gets a class of its own.  The most frequent words are exchanged one
+after another, with all other words grouped by their last byte.  Then each of the other
+words moves to the class that fits its own neighbours best, in a distributed step.  Only
+words that training never saw take the class of their last byte.
 """
 
 from __future__ import annotations
@@ -75,19 +76,18 @@ def word_keys(texts: pd.Series) -> Iterator[np.ndarray]:
 
 @dataclass
 class Lexicon:
-    """Counts of the frequent words (sorted by key), and which item each word belongs to."""
+    """Counts and labels of the frequent words (sorted by key), and a label by last byte for all others."""
 
     keys: np.ndarray
     counts: np.ndarray
-    items: np.ndarray
-    own_items: int
+    labels: np.ndarray
+    groups: np.ndarray
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Item of each word, and its count: -1 for words that are not among the frequent ones."""
+        """Label of each word, and its count: -1 for words that are not among the frequent ones."""
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         known = self.keys[at] == keys
-        group = self.own_items + (keys & 0xFF)
-        return np.where(known, self.items[at], group), np.where(known, self.counts[at], -1)
+        return np.where(known, self.labels[at], self.groups[keys & 0xFF]), np.where(known, self.counts[at], -1)
 
 
 def exchange(
@@ -125,18 +125,98 @@ def exchange(
     return classes
 
 
+def words_in_context(documents: DataFrame, items: Lexicon, classes: np.ndarray, class_count: int) -> DataFrame:
+    """How often each word outside the items of their own follows and precedes each class: (key, context, n).
+
+    Contexts are the class before, and ``class_count`` plus the class after.
+    """
+    sent = documents.sparkSession.sparkContext.broadcast((items, classes))
+
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        items, classes = sent.value
+        for batch in batches:
+            for hashes, lasts, _ in token_stream(batch["text"]):
+                keys = with_last_byte(hashes, lasts)
+                found, counts = items.look_up(keys)
+                # the end token has an item of its own, so a grouped word always has a next token
+                at = np.flatnonzero(counts < 0)
+                here = classes[found]
+                before = np.where(at > 0, here[at - 1], here[-1])
+                types, place = np.unique(keys[at], return_inverse=True)
+                codes = np.concatenate([place * 2 * class_count + before, (place * 2 + 1) * class_count + here[at + 1]])
+                codes, n = np.unique(codes, return_counts=True)
+                yield pd.DataFrame({"key": types[codes // (2 * class_count)], "context": codes % (2 * class_count), "n": n})
+
+    return (
+        documents.select("text").mapInPandas(count, "key long, context long, n long").groupBy("key", "context").agg(F.sum("n").alias("n"))
+    )
+
+
+def best_classes(
+    keys: np.ndarray, seen: list[np.ndarray], groups: np.ndarray, between: np.ndarray, prior_weight: float
+) -> np.ndarray:
+    """The class under which each word's neighbours are most probable, once the word is taken out of its group's class.
+
+    ``seen`` holds n * 2 * classes + context for every context of a word.  Probabilities
+    are smoothed like the model's own; without that all rare words would flock to empty classes.
+    """
+    size = len(between)
+    sizes = np.array([len(s) for s in seen])
+    begins, word = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(seen)), sizes)
+    n, context = np.divmod(np.concatenate(seen), 2 * size)
+    own = groups[keys & 0xFF]
+    table = np.concatenate([between, between.T])
+    around = table[context]
+    around[np.arange(len(n)), own[word]] -= n
+    share = (table.sum(axis=1) + 1) / (between.sum() + size)
+    fit = np.add.reduceat(n[:, None] * np.log(np.maximum(around, 0) + prior_weight * share[context][:, None]), begins)
+    total = np.add.reduceat(n, begins) / 2
+    for side in (between.sum(axis=0), between.sum(axis=1)):
+        others = np.tile(side, (len(keys), 1))
+        others[np.arange(len(keys)), own] -= total
+        fit -= total[:, None] * np.log(np.maximum(others, 0) + prior_weight)
+    return fit.argmax(axis=1)
+
+
+def class_pairs(documents: DataFrame, lexicon: Lexicon, rest: DataFrame, class_count: int) -> np.ndarray:
+    """How often classes follow one another, by the own class of every training word."""
+    sent = documents.sparkSession.sparkContext.broadcast(lexicon)
+
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(class_count**2, np.int64)
+        for batch in batches:
+            for hashes, lasts, _ in token_stream(batch["text"]):
+                keys = with_last_byte(hashes, lasts)
+                here, counts = sent.value.look_up(keys)
+                here = np.where(counts >= 0, here, -1)
+                before, key_before = np.roll(here, 1), np.roll(keys, 1)
+                known = (here >= 0) & (before >= 0)
+                total += np.bincount(before[known] * class_count + here[known], minlength=class_count**2)
+                yield pd.DataFrame({"a": before, "a_key": key_before, "b": here, "b_key": keys, "n": 1})[~known]
+        a, b = np.divmod(np.arange(class_count**2), class_count)
+        yield pd.DataFrame({"a": a, "a_key": 0, "b": b, "b_key": 0, "n": total})[total > 0]
+
+    pairs = documents.select("text").mapInPandas(count, "a int, a_key long, b int, b_key long, n long").checkpoint()
+    for side in ("a", "b"):
+        given = rest.select(F.col("key").alias(f"{side}_key"), F.col("class").alias("_class"))
+        joined = pairs.where(F.col(side) < 0).join(given, f"{side}_key").withColumn(side, F.col("_class"))
+        pairs = pairs.where(F.col(side) >= 0).unionByName(joined.select(pairs.columns))
+    between = np.zeros((class_count, class_count))
+    for row in pairs.groupBy("a", "b").agg(F.sum("n").alias("n")).collect():
+        between[row["a"], row["b"]] = row["n"]
+    return between
+
+
 @dataclass
 class BrownModel:
-    """A fitted model; ``words`` has (key, n) of every training word outside the lexicon."""
+    """A fitted model; ``words`` has (key, n, class) of every training word outside the lexicon."""
 
     lexicon: Lexicon
     words: DataFrame
     tokens: int
     types: int
     transition: np.ndarray
-    emission: np.ndarray
-    group_total: np.ndarray
-    classes: np.ndarray
+    class_size: np.ndarray
 
     def score(self, documents: DataFrame, columns: list[Column]) -> DataFrame:
         """``columns`` of every document with its token counts and log10 probabilities.
@@ -146,31 +226,50 @@ class BrownModel:
         end token.
         """
         spark = documents.sparkSession
-        sent = spark.sparkContext.broadcast(
-            (self.lexicon, self.transition, self.emission, self.group_total, self.classes)
-        )
+        sent = spark.sparkContext.broadcast((self.lexicon, self.transition, self.class_size))
+        class_count = len(self.transition)
 
-        @F.pandas_udf("n_tokens long, n_known long, counted double, score double, rare array<long>")
+        @F.pandas_udf(
+            "n_tokens long, n_known long, counted double, score double, rare array<long>, before array<int>, after array<int>"
+        )
         def parts(texts: pd.Series) -> pd.DataFrame:
-            lexicon, transition, emission, group_total, classes = sent.value
-            start_class = classes[lexicon.look_up(np.zeros(1, np.int64))[0][0]]
+            lexicon, transition, class_size = sent.value
             out = []
             for hashes, lasts, ends in token_stream(texts):
                 keys = with_last_byte(hashes, lasts)
-                items, counts = lexicon.look_up(keys)
-                here = classes[items]
-                before = np.concatenate([[start_class], here[:-1]])
-                logs = np.where(counts >= 0, np.log10(np.maximum(counts, 0) + 1.0), 0.0)
-                in_group = items >= lexicon.own_items
-                score = transition[before, here] + emission[items]
-                score += np.where(in_group, logs - group_total[np.maximum(items - lexicon.own_items, 0)], 0.0)
+                here, counts = lexicon.look_up(keys)
+                known = counts >= 0
+                # the token before the first one is an end token, like the last one
+                before, known_before = np.roll(here, 1), np.roll(known, 1)
+                logs = np.where(known, np.log10(np.maximum(counts, 0) + 1.0), 0.0)
+                score = np.where(known, logs - class_size[here], 0.0)
+                score += np.where(known & known_before, transition[before, here], 0.0)
                 begins = np.concatenate([[0], ends[:-1]])
-                sums = [np.add.reduceat(x, begins) for x in ((counts >= 0).astype(np.int64), logs, score)]
-                rare = np.flatnonzero(counts < 0)
+                sums = [np.add.reduceat(x, begins) for x in (known.astype(np.int64), logs, score)]
+                rare = np.flatnonzero(~known)
+                around = (
+                    keys[rare],
+                    np.where(known_before[rare], before[rare], -1),
+                    np.where(known[rare + 1], here[rare + 1], -1),
+                )
                 bounds = np.searchsorted(rare, np.append(begins, len(keys)))
                 for i, row in enumerate(zip(ends - begins, *sums)):
-                    out.append((*row, keys[rare[bounds[i] : bounds[i + 1]]]))
-            return pd.DataFrame(out, columns=["n_tokens", "n_known", "counted", "score", "rare"])
+                    out.append((*row, *(x[bounds[i] : bounds[i + 1]] for x in around)))
+            return pd.DataFrame(out, columns=["n_tokens", "n_known", "counted", "score", "rare", "before", "after"])
+
+        @F.pandas_udf("double")
+        def rare_score(rare: pd.Series, before: pd.Series, after: pd.Series, places: pd.Series) -> pd.Series:
+            """Class part of the score of rare words; ``places`` has place * classes + class of those seen in training."""
+            lexicon, transition, class_size = sent.value
+            flat = lambda lists: np.concatenate([np.zeros(0, np.int64), *lists]).astype(np.int64)
+            sizes = rare.str.len().to_numpy(np.int64)
+            here = lexicon.groups[flat(rare) & 0xFF]
+            place, own = np.divmod(flat(places), class_count)
+            here[place + np.repeat(np.cumsum(sizes) - sizes, places.str.len().to_numpy(np.int64))] = own
+            before, after = flat(before), flat(after)
+            score = transition[np.where(before >= 0, before, np.roll(here, 1)), here] - class_size[here]
+            score += np.where(after >= 0, transition[here, after], 0.0)
+            return pd.Series(np.bincount(np.repeat(np.arange(len(sizes)), sizes), score, minlength=len(sizes)), index=rare.index)
 
         scored = (
             documents.select(*columns, parts(F.col("text")).alias("_parts"))
@@ -178,12 +277,17 @@ class BrownModel:
             .withColumn("_row", F.monotonically_increasing_id())
         )
         rare = (
-            scored.select("_row", F.explode("_parts.rare").alias("key"))
+            scored.select("_row", F.posexplode("_parts.rare").alias("place", "key"))
             .join(self.words, "key")
             .groupBy("_row")
-            .agg(F.count(F.lit(1)).alias("_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("_logs"))
+            .agg(
+                F.count(F.lit(1)).alias("_known"),
+                F.sum(F.log10(F.col("n") + 1.0)).alias("_logs"),
+                F.collect_list(F.col("place").cast("long") * class_count + F.col("class")).alias("_places"),
+            )
         )
         logs = F.coalesce("_logs", F.lit(0.0))
+        places = F.coalesce("_places", F.array().cast("array<long>"))
         names = scored.columns[: len(columns)]
         return scored.join(rare, "_row", "left").select(
             *names,
@@ -192,7 +296,9 @@ class BrownModel:
             (F.col("_parts.counted") + logs - F.col("_parts.n_tokens") * float(np.log10(self.tokens + self.types + 1))).alias(
                 "base_score"
             ),
-            (F.col("_parts.score") + logs).alias("score"),
+            (
+                F.col("_parts.score") + logs + rare_score(F.col("_parts.rare"), F.col("_parts.before"), F.col("_parts.after"), places)
+            ).alias("score"),
         )
 
 
@@ -206,9 +312,10 @@ def fit_brown(
 ) -> BrownModel:
     """Count all words and word pairs of ``documents`` and cluster the words.
 
-    ``own_items`` words get a class each on their own.  ``frequent_words`` bounds the
-    table of counts sent to the executors; counts of all other words stay in Spark and
-    are joined when documents are scored, so neither setting leaves out a word.
+    ``own_items`` words are exchanged one after another, all others in one distributed
+    step.  ``frequent_words`` bounds the table of counts and classes sent to the executors;
+    those of all other words stay in Spark and are joined where they occur, so neither
+    setting leaves out a word.
     """
     shared_root(documents.sparkSession)
     spark = documents.sparkSession
@@ -229,13 +336,13 @@ def fit_brown(
     if not len(head):
         head = pd.DataFrame({"key": [0], "n": [0]})
     head = head.assign(word=head["key"] != 0).sort_values(["word", "n", "key"], ascending=[True, False, True])
+    head = head.head(own_items)
     keys, counts = head["key"].to_numpy(np.int64), head["n"].to_numpy(np.int64)
-    items = np.where(np.arange(len(keys)) < own_items, np.arange(len(keys)), own_items + (keys & 0xFF))
     order = np.argsort(keys)
-    lexicon = Lexicon(keys[order], counts[order], items[order], own_items)
+    items = Lexicon(keys[order], counts[order], order, own_items + np.arange(256))
     size = own_items + 256
 
-    sent = spark.sparkContext.broadcast(lexicon)
+    sent = spark.sparkContext.broadcast(items)
 
     def item_pairs(texts: pd.Series) -> Iterator[np.ndarray]:
         end_item = sent.value.look_up(np.zeros(1, np.int64))[0][0]
@@ -267,21 +374,38 @@ def fit_brown(
             by_count = np.argsort(-left.sum(axis=1), kind="stable")
             classes = exchange(left, right, classes, between, by_count[left.sum(axis=1)[by_count] > 0])
 
-    item_count = left.sum(axis=1) + 0.5
-    class_total = np.bincount(classes, item_count, minlength=class_count)
-    share = (class_total + 1) / (class_total + 1).sum()
-    transition = np.log10((between + prior_weight * share) / (between.sum(axis=1, keepdims=True) + prior_weight))
-    emission = np.log10(item_count / class_total[classes])
-    in_head = np.bincount(keys[own_items:] & 0xFF, minlength=256), np.bincount(
-        keys[own_items:] & 0xFF, counts[own_items:], minlength=256
-    )
-    group_types, group_tokens = in_head[0].astype(float), in_head[1].astype(float)
-    rest = words.where(~is_frequent)
-    for row in rest.groupBy(F.col("key").bitwiseAND(F.lit(255)).alias("last")).agg(
-        F.count(F.lit(1)).alias("types"), F.sum("n").alias("tokens")
-    ).collect():
-        group_types[row["last"]] += row["types"]
-        group_tokens[row["last"]] += row["tokens"]
-    return BrownModel(
-        lexicon, rest, tokens, types, transition, emission, np.log10(group_tokens + group_types + 1), classes
+    width = 2 * class_count
+    groups = classes[own_items:]
+    sent_between = spark.sparkContext.broadcast((groups, between, prior_weight))
+
+    @F.pandas_udf("int")
+    def best_class(keys: pd.Series, seen: pd.Series) -> pd.Series:
+        found = [
+            best_classes(keys.iloc[at : at + 500].to_numpy(), seen.iloc[at : at + 500].to_list(), *sent_between.value)
+            for at in range(0, len(keys), 500)
+        ]
+        return pd.Series(np.concatenate(found), index=keys.index)
+
+    placed = (
+        words_in_context(documents, items, classes, class_count)
+        .groupBy("key")
+        .agg((F.sum("n") / 2).cast("long").alias("n"), F.collect_list(F.col("n") * width + F.col("context")).alias("seen"))
+        .select("key", "n", best_class(F.col("key"), F.col("seen")).alias("class"))
+        .checkpoint()
     )
+    frequent_rest = placed.where(is_frequent).toPandas()
+    keys = np.concatenate([keys, frequent_rest["key"].to_numpy(np.int64)])
+    counts = np.concatenate([counts, frequent_rest["n"].to_numpy(np.int64)])
+    labels = np.concatenate([classes[: len(head)], frequent_rest["class"].to_numpy(np.int64)])
+    order = np.argsort(keys)
+    lexicon = Lexicon(keys[order], counts[order], labels[order], groups)
+    rest = placed.where(~is_frequent)
+    between = class_pairs(documents, lexicon, rest, class_count)
+
+    share = (between.sum(axis=0) + 1) / (between.sum(axis=0) + 1).sum()
+    transition = np.log10((between + prior_weight * share) / (between.sum(axis=1, keepdims=True) + prior_weight))
+    # every word counts once more than it was seen, and unseen words count once for each last byte
+    class_size = np.bincount(labels, counts + 1.0, minlength=class_count) + np.bincount(groups, minlength=class_count)
+    for row in rest.groupBy("class").agg(F.sum(F.col("n") + 1).alias("size")).collect():
+        class_size[row["class"]] += row["size"]
+    return BrownModel(lexicon, rest, tokens, types, transition, np.log10(np.maximum(class_size, 1)))
