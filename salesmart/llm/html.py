@@ -28,7 +28,8 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 # Elements whose content is text for programs, not for readers.
-RAW = {"script", "style", "textarea", "title", "noscript", "template", "svg", "iframe", "head"}
+RAW = {"script", "style", "textarea", "title", "noscript", "template", "svg", "iframe"}
+RAW_END = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*>", re.IGNORECASE) for name in RAW}
 # Elements and names in class, id or role that hold no article text.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "header"}
 ASIDE_NAME = re.compile(
@@ -50,25 +51,24 @@ DEFAULT_TAG = -0.5
 
 def tokens(page: str) -> Iterator[tuple[str, str]]:
     """(kind, value) of a page's parts outside asides: text, or the open or close tag of an element."""
-    at, raw, hidden = 0, "", []
-    for found in TOKEN.finditer(page):
+    at, hidden = 0, []
+    while found := TOKEN.search(page, at):
         name = (found["name"] or "").lower()
-        if raw and not (name == raw and found["close"]):
-            continue
-        if not raw and not hidden and found.start() > at:
+        if not hidden and found.start() > at:
             yield "text", page[at : found.start()]
         at = found.end()
         if not name:
             continue
-        if raw:
-            raw = ""
-        elif found["close"]:
+        if found["close"]:
             if name in hidden:
                 del hidden[len(hidden) - 1 - hidden[::-1].index(name) :]
             elif not hidden:
                 yield "close", name
-        elif name in RAW and name != "head":
-            raw = "" if found["rest"].endswith("/") else name
+        elif name in RAW:
+            # what looks like a tag in there is none, so only the closing tag is looked for
+            if not found["rest"].endswith("/"):
+                end = RAW_END[name].search(page, at)
+                at = end.end() if end else len(page)
         elif name in EMPTY:
             if not hidden:
                 yield "open", name
@@ -80,7 +80,7 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
             hidden.append(name)
         else:
             yield "open", name
-    if not raw and not hidden and at < len(page):
+    if not hidden and at < len(page):
         yield "text", page[at:]
 
 
