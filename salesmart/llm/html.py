@@ -3,9 +3,9 @@
 A page is read as a sequence of words and tags.  Words score positive and tags negative,
 and the contiguous stretch with the largest sum is the article.  How negative a tag is
 gets learnt from pages that mark their article themselves (an ``article`` or ``main``
-element): tags that are common outside it cost more.  Parts that are never article
-text, such as menus, forms, adverts and reader comments, are taken out beforehand by
-their element or class name.
+element): tags that are common outside it cost more.  Words in menus and forms score
+nothing unless an article lies in them.  Words in regions with a class name such as
+sidebar or comments score less, unless the region holds an article or nearly all text.
 """
 
 from __future__ import annotations
@@ -49,45 +49,106 @@ WORD = 1.0
 DEFAULT_TAG = -0.5
 
 
-def tokens(page: str) -> Iterator[tuple[str, str]]:
-    """(kind, value) of a page's parts outside asides: text, or the open or close tag of an element."""
-    at, hidden = 0, []
+class Region:
+    """An element that may surround the article or stand beside it, by its own name or its class name."""
+
+    def __init__(self, above: Region | None, aside: bool, in_article: bool) -> None:
+        self.above, self.aside, self.in_article = above, aside, in_article
+        self.words, self.has_article, self.weight = 0, False, 1.0
+
+
+def names_aside(attributes: str) -> bool:
+    return any(ASIDE_NAME.search("".join(m)) for m in NAMES.findall(attributes))
+
+
+def weigh(regions: list[Region]) -> None:
+    """Set the weight of a word in each region, from 0 to 1.
+
+    An element that holds an article counts in full, and a menu or form without one not
+    at all.  Class names say less: a region named like an aside loses weight the less of
+    the page's words it holds, down to nothing at two thirds, and all of it if the page
+    marks its article elsewhere.
+    """
+    page = regions[0]
+    for region in regions[1:]:
+        if not region.has_article and (region.aside or page.has_article and not region.in_article):
+            region.weight = 0.0
+        region.weight = min(region.weight, region.above.weight)
+    for region in reversed(regions[1:]):
+        if region.weight:
+            region.above.words += region.words
+    for region in regions[1:]:
+        if region.weight and not region.has_article:
+            region.weight = max(0.0, 3 * region.words / max(page.words, 1) - 2)
+        region.weight = min(region.weight, region.above.weight)
+
+
+def tokens(page: str) -> Iterator[tuple[str, str, float]]:
+    """(kind, value, weight) of a page's parts outside asides: text, or the open or close tag of an element."""
+    at, regions = 0, [Region(None, False, False)]
+    found_parts: list[tuple[str, str, Region]] = []
+    # open elements with the region they lie in or make, and how many of each name there are
+    stack: list[tuple[str, Region]] = [("", regions[0])]
+    opened = Counter()
+
+    def add_text(text: str) -> None:
+        if text:
+            stack[-1][1].words += len(text.split())
+            found_parts.append(("text", text, stack[-1][1]))
+
+    def close(name: str, within: set[str] | None) -> Region | None:
+        """Close the innermost such element and all in it, unless one outside ``within`` lies between."""
+        if not opened[name]:
+            return None
+        place = len(stack) - 1
+        while stack[place][0] != name:
+            if within is not None and stack[place][0] not in within:
+                return None
+            place -= 1
+        region = stack[place][1]
+        opened.subtract(n for n, _ in stack[place:])
+        del stack[place:]
+        return region
+
     while found := TOKEN.search(page, at):
         name = (found["name"] or "").lower()
-        if not hidden and found.start() > at:
-            yield "text", page[at : found.start()]
+        add_text(page[at : found.start()])
         at = found.end()
         if not name:
             continue
         if found["close"]:
-            if name in hidden:
-                del hidden[len(hidden) - 1 - hidden[::-1].index(name) :]
-            elif not hidden:
-                yield "close", name
+            region = close(name, INLINE if name in INLINE else None)
+            found_parts.append(("close", name, region or stack[-1][1]))
         elif name in RAW:
             # what looks like a tag in there is none, so only the closing tag is looked for
             if not found["rest"].endswith("/"):
                 end = RAW_END[name].search(page, at)
                 at = end.end() if end else len(page)
-        elif name in EMPTY:
-            if not hidden:
-                yield "open", name
-        elif hidden:
-            hidden.append(name)
-        elif name in ASIDE or name not in ARTICLE | {"body", "html"} and any(
-            ASIDE_NAME.search("".join(m)) for m in NAMES.findall(found["rest"])
-        ):
-            hidden.append(name)
         else:
-            yield "open", name
-    if not hidden and at < len(page):
-        yield "text", page[at:]
+            region = stack[-1][1]
+            if name not in EMPTY:
+                aside = names_aside(found["rest"])
+                if name in ARTICLE and not aside:
+                    above = region
+                    while above and not above.has_article:
+                        above.has_article, above = True, above.above
+                elif name in ASIDE or aside and name not in ARTICLE | {"body", "html"}:
+                    region = Region(region, name in ASIDE, opened["article"] + opened["main"] > 0)
+                    regions.append(region)
+                stack.append((name, region))
+                opened[name] += 1
+            found_parts.append(("open", name, region))
+    add_text(page[at:])
+    weigh(regions)
+    for kind, value, region in found_parts:
+        if region.weight:
+            yield kind, value, region.weight
 
 
 def tag_places(page: str) -> Counter:
     """How often each tag stands inside and outside the article of a page that marks it; else nothing."""
     counts, depth, marked = Counter(), 0, False
-    for kind, value in tokens(page):
+    for kind, value, _ in tokens(page):
         if kind == "text":
             counts["", depth > 0] += len(value.split())
         elif value in ARTICLE:
@@ -132,18 +193,22 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     scores: list[float] = []
     gaps: list[float] = [0.0]
     current: list[str] = []
+    lowest = 1.0
 
     def close_block() -> None:
+        nonlocal lowest
         text = " ".join(unescape("".join(current)).split())
         if text:
             blocks.append(text)
-            scores.append(WORD * len(text.split()))
+            scores.append(WORD * lowest * len(text.split()))
             gaps.append(0.0)
         current.clear()
+        lowest = 1.0
 
-    for kind, value in tokens(page or ""):
+    for kind, value, weight in tokens(page or ""):
         if kind == "text":
             current.append(value)
+            lowest = min(lowest, weight)
             continue
         if value == "br":
             current.append(" ")
