@@ -45,6 +45,13 @@ INLINE = {
     "wbr",
 }
 ARTICLE = {"article", "main"}
+# Elements whose closing tag may be left out: what a new one closes, and the parents it doesn't reach beyond.
+SIBLINGS = {
+    "li": (("li",), {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), {"dl"})),
+    **dict.fromkeys(("td", "th"), (("td", "th"), {"table", "tr"})),
+    "tr": (("tr",), {"table"}),
+}
 WORD = 1.0
 DEFAULT_TAG = -0.5
 
@@ -96,13 +103,13 @@ def tokens(page: str) -> Iterator[tuple[str, str, float]]:
             stack[-1][1].words += len(text.split())
             found_parts.append(("text", text, stack[-1][1]))
 
-    def close(name: str, within: set[str] | None) -> Region | None:
-        """Close the innermost such element and all in it, unless one outside ``within`` lies between."""
+    def close(name: str, within: set[str] | None = None, parents: set[str] = frozenset()) -> Region | None:
+        """Close the innermost such element and all in it, unless one of ``parents`` or outside ``within`` lies between."""
         if not opened[name]:
             return None
         place = len(stack) - 1
         while stack[place][0] != name:
-            if within is not None and stack[place][0] not in within:
+            if stack[place][0] in parents or within is not None and stack[place][0] not in within:
                 return None
             place -= 1
         region = stack[place][1]
@@ -125,6 +132,11 @@ def tokens(page: str) -> Iterator[tuple[str, str, float]]:
                 end = RAW_END[name].search(page, at)
                 at = end.end() if end else len(page)
         else:
+            if name not in INLINE and name not in EMPTY or name == "hr":
+                close("p", within=INLINE)
+            siblings, parents = SIBLINGS.get(name, ((), frozenset()))
+            for sibling in siblings:
+                close(sibling, parents=parents)
             region = stack[-1][1]
             if name not in EMPTY:
                 aside = names_aside(found["rest"])
