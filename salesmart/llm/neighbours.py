@@ -120,7 +120,7 @@ def nearest_neighbours(
 
     The router is fitted on about ``sample_rows`` distinct vectors, but every row is
     indexed.  There are enough parts to keep them near ``part_rows`` rows.  Each query visits
-    its most probable parts until they hold ``probe_mass`` of the router's probability,
+    its most probable parts until they hold ``probe_mass`` of the router's probability and k + 1 rows,
     so queries in a clear cluster visit few and those between clusters more.  Of rows with equal vectors only the
     k + 1 smallest ids can be in a result, so the others are left out before the
     comparison.  Parts and queries are cut into blocks of about ``block_rows``.
@@ -159,7 +159,9 @@ def nearest_neighbours(
         np.array(fitted["hidden"], np.float32).reshape(dimensions + 1, -1), np.array(fitted["out"], np.float32).reshape(-1, parts)
     )
 
-    def routed(vector: Column, mass: float) -> Column:
+    def routed(vector: Column, mass: float, held: np.ndarray, least: int) -> Column:
+        """The most probable parts, until they have the probability ``mass`` and hold ``least`` rows."""
+
         @F.pandas_udf("array<int>")
         def best_parts(batch: pd.Series) -> pd.Series:
             fits = np.flatnonzero(batch.str.len() == dimensions)
@@ -170,6 +172,7 @@ def nearest_neighbours(
                 chance /= chance.sum(axis=1, keepdims=True)
                 order = np.argsort(-chance, axis=1, kind="stable").astype(np.int32)
                 visits = 1 + (np.cumsum(np.take_along_axis(chance, order, axis=1), axis=1) < mass).sum(axis=1)
+                visits = np.minimum(np.maximum(visits, 1 + (np.cumsum(held[order], axis=1) < least).sum(axis=1)), parts)
                 for row, best, n in zip(fits, order, visits):
                     found[row] = best[:n]
             return pd.Series(found, index=batch.index, dtype=object)
@@ -178,9 +181,10 @@ def nearest_neighbours(
         other = F.array(-F.size(vector))
         return F.when(F.size(vector) == dimensions, best_parts(vector)).otherwise(other)
 
-    placed = candidates.select("vec_id", "v", routed(F.col("v"), 0.0)[0].alias("part")).checkpoint()
-    asked = rows.where("q").select(F.col("vec_id").alias("query_id"), "v", F.explode(routed(F.col("v"), probe_mass)).alias("part")).checkpoint()
+    placed = candidates.select("vec_id", "v", routed(F.col("v"), 0.0, np.zeros(parts, np.int64), 0)[0].alias("part")).checkpoint()
     sizes = {r["part"]: r["n"] for r in placed.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    held = np.array([sizes.get(part, 0) for part in range(parts)])
+    asked = rows.where("q").select(F.col("vec_id").alias("query_id"), "v", F.explode(routed(F.col("v"), probe_mass, held, k + 1)).alias("part")).checkpoint()
     query_sizes = {r["part"]: r["n"] for r in asked.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes or not query_sizes:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
