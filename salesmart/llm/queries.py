@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.brown import fit_brown
+from salesmart.llm.conversations import check_messages, repair_plans, repaired_messages
 from salesmart.llm.decontaminate import benchmark_matches
 from salesmart.llm.html import extract_text, learn_tag_weights
 from salesmart.llm.labels import is_held_out
 from salesmart.llm.neighbours import nearest_neighbours
+from salesmart.llm.packing import pack_pieces, token_pieces
 from salesmart.llm.quality import fit_quality
 from salesmart.llm.secrets import secret_spans, span_list
 from salesmart.llm.sentencepiece import PieceCodec
@@ -132,3 +134,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def conversation_repairs(messages: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired text of every conversation in ``messages``."""
+    checked = check_messages(messages)
+    plans = repair_plans(checked)
+    line = F.struct("position", F.concat_ws(":", "role", "text").alias("line"))
+    lines = F.transform(F.array_sort(F.collect_list(line)), lambda m: m["line"])
+    digests = repaired_messages(checked, plans).groupBy("conv_id").agg(F.sha2(F.array_join(lines, "\n"), 256).alias("sha256"))
+    return plans.drop("places", "roles").join(
+        digests.withColumnRenamed("conv_id", "_conv_id"), F.col("conv_id").eqNullSafe(F.col("_conv_id")), "left"
+    ).select("*", F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")).drop("_conv_id", "sha256")
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 1,024 tokens."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), path)
+    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pack_pieces(digested)
