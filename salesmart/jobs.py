@@ -7,20 +7,41 @@ write below the session's shared checkpoint folder (see ``salesmart.workspace``)
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.integrity import union_all
-import datetime as dt
-
-from salesmart.plans import analytics, builds, csv_load, exports, publish, refresh, history, incremental, integrity, marts, reports, snowflake, staging
+from salesmart.plans import (
+    analytics,
+    builds,
+    countries,
+    csv_load,
+    exports,
+    history,
+    incremental,
+    integrity,
+    maintenance,
+    marts,
+    publish,
+    recommendations,
+    refresh,
+    reports,
+    retention,
+    snowflake,
+    staging,
+)
 from salesmart.plans.snowflake import Snowflake, lookup_table
 from salesmart.plans.star import Star
-from salesmart.schema import LOOKUP_COLUMNS
+from salesmart.schema import LATEST_ORDER, LOOKUP_COLUMNS
 from salesmart.sources.jdbc import JdbcTarget
 from salesmart.sources.tables import read_raw_sales, read_table, table_path
 from salesmart.streaming.sales_stream import SalesStream, watched_path
-from salesmart.workspace import TableStore, input_fingerprint, job_root, source_key, write_counted
+from salesmart.workspace import TableStore, Version, input_fingerprint, job_root, source_key, write_counted
+
+log = logging.getLogger(__name__)
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,6 +226,21 @@ def report_most_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.most_reviewed(load_star(spark, data_dir))
 
 
+def report_stock_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days each product's stock lasts, and what will be left unsold at its expiry date."""
+    return reports.stock_outlook(load_star(spark, data_dir))
+
+
+def report_revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue change per category by volume, price, new and dropped products."""
+    return reports.revenue_drivers(load_star(spark, data_dir))
+
+
+def report_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal index of each product category and calendar month."""
+    return reports.seasonality(load_star(spark, data_dir))
+
+
 # ---------------------------------------------------------------- marts
 
 
@@ -287,6 +323,14 @@ def snow_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_snowflake(spark, data_dir).sales
 
 
+def snow_shared_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one country table for all four entities, and return every spelling with its country."""
+    version = TableStore(spark, job_root(spark, "shared_countries")).begin()
+    countries.write_shared_countries(load_star(spark, data_dir), version)
+    version.publish()
+    return version.read("_spellings")
+
+
 def snow_literal_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return snowflake.literal_entity_counts(load_staging(spark, data_dir))
 
@@ -402,8 +446,26 @@ def star_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star of rows loaded before the cut-off, then append the rest to it."""
     raw = read_raw_sales(spark, data_dir)
     store = TableStore(spark, job_root(spark, "star_incremental"))
-    builds.build_star(raw.where(F.col("loaded_at") < F.lit(INCREMENT_CUTOFF)), store)
-    return incremental.append_star(store, raw, INCREMENT_CUTOFF)
+    stored = maintenance.create_star(raw.where(F.col("loaded_at") < F.lit(INCREMENT_CUTOFF)), store)
+    version = maintenance.append_rows(stored, raw, INCREMENT_CUTOFF)
+    if version is stored:
+        return stored.read("star_sales").limit(0)
+    version.publish()
+    return version.read_own("star_sales")
+
+
+def star_withdraw_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star, then take the file with the newest sale out of it; report each table's changes."""
+    store = TableStore(spark, job_root(spark, "star_withdrawal"))
+    stored = maintenance.create_star(read_raw_sales(spark, data_dir), store)
+    source_file = maintenance.newest_file(stored.read("_staging"))
+    return maintenance.withdraw_file(stored, source_file)[1]
+
+
+def customer_data_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all tables, clear the personal data of former customers, and list the customers."""
+    stored = retention.build_tables(read_raw_sales(spark, data_dir), TableStore(spark, job_root(spark, "retention")))
+    return retention.customers_after_clearing(retention.clear_expired(stored))
 
 
 def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,6 +499,21 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.identity_groups(load_staging(spark, data_dir))
 
 
+def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for every customer, stored beside the hit rate on hidden purchases."""
+    sales = load_star(spark, data_dir).accepted.select(
+        F.col("sale_customer_id").alias("customer_id"), F.col("sale_product_id").alias("product_id"), *LATEST_ORDER
+    )
+    version = TableStore(spark, job_root(spark, "recommendations")).begin()
+    version.write("_sales", sales)
+    sales = version.read("_sales")
+    version.write("recommendations", recommendations.recommend(sales.select("customer_id", "product_id").distinct()))
+    version.write("hit_rate", recommendations.hit_rate(sales, LATEST_ORDER))
+    version.publish()
+    log.info("recommendations: %s", version.read("hit_rate").first())
+    return version.read("recommendations")
+
+
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.revenue_forecast(analytics.monthly_revenue(load_star(spark, data_dir)))
 
@@ -485,16 +562,19 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- CSV loads
 
 
-def _csv_ingest(spark: SparkSession, data_dir: str) -> TableStore:
-    """Write the export files, load them, publish staging rows and quarantine together."""
-    store = TableStore(spark, job_root(spark, "csv_ingest"))
-    version = store.begin()
-    lines = read_table(spark, data_dir, "csv_export_lines")
-    classified = csv_load.load_records(spark, lines, f"{version.path}/_landing")
+def _write_csv_records(version: Version, lines: DataFrame) -> None:
+    """Write the export files, load them, and store their staging rows and the quarantine."""
+    classified = csv_load.load_records(version.store.spark, lines, f"{version.path}/_landing")
     version.write("_records", classified.select("file_name", "line_number", "reason", "column_name", "fields", "field_count"))
     stored = version.read("_records")
     version.write("staging", csv_load.staging_rows(stored))
     version.write("quarantine", csv_load.quarantine_rows(stored))
+
+
+def _csv_ingest(spark: SparkSession, data_dir: str) -> TableStore:
+    store = TableStore(spark, job_root(spark, "csv_ingest"))
+    version = store.begin()
+    _write_csv_records(version, read_table(spark, data_dir, "csv_export_lines"))
     version.publish()
     return store
 
@@ -509,6 +589,16 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _csv_ingest(spark, data_dir).read("quarantine")
 
 
+def refresh_with_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exported CSV files and the raw rows into one star and its marts; report every table."""
+    version = TableStore(spark, job_root(spark, "refresh_with_csv")).begin()
+    _write_csv_records(version, read_table(spark, data_dir, "csv_export_lines"))
+    staged = refresh.combined_staging(load_staging(spark, data_dir), version.read("staging"))
+    refresh.write_star_and_marts(staged, version)
+    version.publish()
+    return refresh.table_totals(version)
+
+
 def csv_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the stopped load logged in file_loads: load every file not yet committed."""
     loader = csv_load.CsvLoader(spark, job_root(spark, f"csv_load/{source_key(data_dir)}"))

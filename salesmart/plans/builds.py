@@ -168,22 +168,29 @@ class StoredSnowflake:
         return dict(self._tables)
 
 
-def build_model(raw: DataFrame, store: TableStore, source: str | None = None) -> Version:
-    """Build the star and the snowflake of the same raw rows into one version.
+def write_model(raw: DataFrame, version: Version) -> None:
+    """Write the star and the snowflake of the same raw rows.
 
     The raw rows are staged once.  The star is written first, and the snowflake
     is then planned over the stored star tables, so no dimension or fact is
     computed twice.  The long lookup table is stored once as well and all 18
     lookup tables and five entity encodings read it.  The staging rows feed
-    the lookups and the snowflake dates.  ``source`` is recorded with the
-    published version (see ``TableStore.find``).
+    the lookups and the snowflake dates.
     """
-    version = store.begin(source)
     staging = stage_raw(raw, version)
     write_star(Star(staging), version)
     star = read_star(version)
     star.attribute_rows = staging
     write_snowflake(Snowflake(star), version)
+
+
+def build_model(raw: DataFrame, store: TableStore, source: str | None = None) -> Version:
+    """Build and publish the tables of ``write_model`` as one version.
+
+    ``source`` is recorded with it (see ``TableStore.find``).
+    """
+    version = store.begin(source)
+    write_model(raw, version)
     version.publish()
     return version
 
@@ -195,15 +202,20 @@ def read_model(version: Version) -> tuple[StoredStar, StoredSnowflake]:
     return star, snow
 
 
-def build_marts(star: Star, store: TableStore) -> Version:
-    """Write the six marts; publish only if each entity mart and the time mart
-    carry exactly the fact's revenue."""
-    version = store.begin()
+def write_marts(star: Star, version: Version) -> None:
+    """Write the six marts and fail unless each entity mart and the time mart carry
+    exactly the fact's revenue."""
     version.write_all({name: (lambda b=build: b(star)) for name, build in marts.MARTS.items()})
     fact_revenue = star.fact_rows().agg(F.sum(F.col("sale_total_price").cast("double"))).first()[0] or 0.0
     for name in ("mart_products", "mart_customers", "mart_time", "mart_stores", "mart_suppliers"):
         total = version.read(name).agg(F.sum("revenue")).first()[0] or 0.0
         if abs(total - fact_revenue) > 1e-6 * max(1.0, abs(fact_revenue)):
             raise ChecksFailed(f"{name} revenue {total} differs from fact revenue {fact_revenue}")
+
+
+def build_marts(star: Star, store: TableStore) -> Version:
+    """Write and check the six marts, then publish them."""
+    version = store.begin()
+    write_marts(star, version)
     version.publish()
     return version

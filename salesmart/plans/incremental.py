@@ -1,13 +1,11 @@
-"""Incremental maintenance of stored dimensions and of the star's fact table.
+"""Incremental maintenance of stored dimensions.
 
-Three ways a stored table meets new rows:
+Two ways a stored table meets new rows:
 
 * ``upsert_customers`` merges latest customer attributes into a stored type-1
   dimension, newer change times winning;
 * ``append_store_keys`` extends a stored dimension with generated ids, never
-  renumbering a stored id;
-* ``append_star`` appends the facts of newly loaded rows to a published star,
-  continuing every generated id.
+  renumbering a stored id.
 
 Each is one full outer or anti join on the natural key, so it shuffles the stored
 table and the incoming rows once by key and never gathers a key into one task.
@@ -15,28 +13,12 @@ table and the incoming rows once by key and never gathers a key into one task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import with_date_parts
-from salesmart.operators.keys import append_ids, dense_ids
+from salesmart.operators.keys import append_ids
 from salesmart.operators.latest import differs, latest_per_key
-from salesmart.plans.builds import STAR_TABLES, read_star
-from salesmart.plans.staging import dedup_physical
-from salesmart.plans.star import Star
-from salesmart.schema import (
-    ARRIVAL_ORDER,
-    CUSTOMERS,
-    FACT_COLUMNS,
-    LATEST_ORDER,
-    PHYSICAL_KEY,
-    STORES,
-    SUPPLIERS,
-    DimensionSpec,
-)
-from salesmart.workspace import TableStore
+from salesmart.schema import CUSTOMERS, LATEST_ORDER, STORES, DimensionSpec
 
 CUSTOMER_ATTRIBUTES = tuple(out for out, _ in CUSTOMERS.attributes)
 STORE_ATTRIBUTES = tuple(out for out, _ in STORES.attributes)
@@ -130,84 +112,3 @@ def append_store_keys(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def latest_attributes(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Latest attributes per natural key, without generated ids."""
     return latest_per_key(rows, spec.key, LATEST_ORDER, spec.attributes, key_as=spec.key_as)
-
-
-def _extend_ids(existing: DataFrame, rows: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Latest attributes for every key; stored keys keep ids, new keys continue them."""
-    latest = latest_attributes(rows, spec)
-    kept = latest.join(existing.select(spec.key_as, spec.surrogate), spec.key_as)
-    fresh = append_ids(existing, latest, spec.key_as, spec.surrogate)
-    return kept.unionByName(fresh).select(*spec.columns)
-
-
-def append_star(store: TableStore, raw: DataFrame, since: dt.datetime) -> DataFrame:
-    """Append the facts of rows loaded at or after ``since`` to the published star.
-
-    New physical rows are those loaded since the cut-off that the stored staging
-    table does not hold yet (an anti join on the physical key, so copies of earlier
-    rows never come back).  Dimensions are recomputed as latest over old and new
-    rows; stores, suppliers and dates keep their stored ids and new ones continue
-    after the greatest.  New facts are numbered after the greatest stored sale_id
-    in arrival order.  All tables are written into a new version and published
-    together; the appended facts are returned as stored.  A rerun with no new rows
-    publishes an unchanged star and returns no rows.
-    """
-    current = read_star(store)
-    old_staging = store.read("_staging")
-    arrived = dedup_physical(raw.where(F.col("loaded_at") >= F.lit(since)))
-    new_rows = arrived.join(old_staging.select(*PHYSICAL_KEY), list(PHYSICAL_KEY), "left_anti")
-
-    version = store.begin()
-    version.write("_new_rows", new_rows)
-    new_rows = version.read("_new_rows")
-    staging = old_staging.unionByName(new_rows)
-    updated = Star(staging)
-
-    stores = _extend_ids(current.stores, staging, STORES)
-    suppliers = _extend_ids(current.suppliers, staging, SUPPLIERS)
-    new_dates = with_date_parts(
-        new_rows.where(F.col("sale_date").isNotNull()).select(F.col("sale_date").alias("full_date")).distinct(),
-        "full_date",
-    ).select("full_date", "day", "month", "year")
-    dates = current.dates.unionByName(
-        append_ids(current.dates, new_dates, "full_date", "date_id").select(*current.dates.columns)
-    )
-    version.write("star_stores", stores)
-    version.write("star_suppliers", suppliers)
-    version.write("star_dates", dates)
-    for name, df in (
-        ("star_customers", updated.customers),
-        ("star_sellers", updated.sellers),
-        ("star_products", updated.products),
-    ):
-        version.write(name, df)
-
-    top_sale = current.sales.agg(F.coalesce(F.max("sale_id"), F.lit(0)).alias("_top"))
-    facts = (
-        Star(new_rows)
-        .accepted.join(version.read("star_stores").select("store_name", F.col("store_id").alias("sale_store_id")), "store_name")
-        .join(
-            version.read("star_suppliers").select(
-                "supplier_name", F.col("supplier_id").alias("sale_supplier_id")
-            ),
-            "supplier_name",
-        )
-        .join(
-            F.broadcast(
-                version.read("star_dates").select(
-                    F.col("full_date").alias("sale_date"), F.col("date_id").alias("sale_date_id")
-                )
-            ),
-            "sale_date",
-        )
-    )
-    appended = dense_ids(facts, list(ARRIVAL_ORDER), "sale_id", start=top_sale.scalar() + 1)
-    version.write("_appended", appended.select(*FACT_COLUMNS))
-    version.write("star_sales", current.sales.unionByName(version.read("_appended")))
-    version.write("star_rejected_sales", current.rejected.unionByName(Star(new_rows).rejected))
-    version.write("_staging", staging)
-    missing = [t for t in STAR_TABLES if t not in version.counts]
-    if missing:
-        raise RuntimeError(f"star tables not written: {missing}")
-    version.publish()
-    return version.read("_appended")

@@ -20,7 +20,10 @@ from pyspark.sql import types as T
 
 from salesmart.operators.integrity import union_all
 from salesmart.plans import builds, exports
-from salesmart.workspace import TableStore, input_fingerprint, new_run_id, read_json_rows
+from salesmart.plans.marts import MARTS
+from salesmart.plans.star import Star
+from salesmart.schema import RAW_COLUMNS, STAGING_COLUMNS
+from salesmart.workspace import TableStore, Version, input_fingerprint, new_run_id, read_json_rows
 
 log = logging.getLogger(__name__)
 
@@ -135,3 +138,47 @@ class Pipeline:
                 )
             )
         return union_all(parts)
+
+
+def combined_staging(staged: DataFrame, records: DataFrame) -> DataFrame:
+    """Staged raw rows and typed CSV records as one staging table.
+
+    Records take their file and first line as origin and have no load time.  Both sides
+    are free of copies already and are not compared with each other: a file name may
+    stand on both sides without meaning the same row.
+    """
+    loaded = records.select(
+        *STAGING_COLUMNS,
+        F.col("file_name").alias("source_file"),
+        F.col("line_number").alias("source_line"),
+        F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+    )
+    return staged.select(*RAW_COLUMNS).unionByName(loaded)
+
+
+def write_star_and_marts(staging: DataFrame, version: Version) -> None:
+    """Store the staging rows, then the star over them and the six marts over the star."""
+    version.write("_staging", staging)
+    builds.write_star(Star(version.read("_staging")), version)
+    builds.write_marts(builds.read_star(version), version)
+
+
+def table_totals(version: Version) -> DataFrame:
+    """Rows of every star table and mart, with the units and revenue of those that have sales."""
+    none = F.lit(None)
+    units = {"star_sales": "sale_quantity", "star_rejected_sales": "sale_quantity"} | {name: "units" for name in MARTS}
+    money = {"star_sales": "sale_total_price", "star_rejected_sales": "sale_total_price"} | {
+        name: "revenue" for name in MARTS if name != "mart_quality"
+    }
+    total = lambda column, kind: F.coalesce(F.sum(F.col(column).cast(kind)), F.lit(0).cast(kind)) if column else none.cast(kind)
+    return union_all(
+        [
+            version.read(name).agg(
+                F.lit(name).alias("table_name"),
+                F.count(F.lit(1)).alias("row_count"),
+                total(units.get(name), "bigint").alias("units"),
+                total(money.get(name), "double").alias("revenue"),
+            )
+            for name in (*builds.STAR_TABLES, *MARTS)
+        ]
+    )

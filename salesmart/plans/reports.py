@@ -398,3 +398,100 @@ def most_reviewed(star: Star, k: int = 10) -> DataFrame:
     return top_k(reviewed, "product_reviews", k, "product_id").select(
         "rank", "product_id", "product_name", "product_reviews"
     )
+
+
+# ---------------------------------------------------------------- planning
+
+
+def stock_outlook(star: Star, days: int = 90) -> DataFrame:
+    """How long each product's stock lasts, and what will be left of it at its expiry date.
+
+    Sales speed is the daily average over the ``days`` up to the newest sale.  NULL stock,
+    expiry date or price makes the figures that need it NULL.
+    """
+    sold = star.fact_rows("sale_product_id", "sale_date")
+    today = sold.agg(F.max("sale_date").alias("day")).scalar()
+    recent = sold.where(F.date_diff(today, "sale_date") < days)
+    speed = recent.groupBy(F.col("sale_product_id").alias("product_id")).agg(
+        (F.coalesce(F.sum("sale_quantity"), F.lit(0)) / float(days)).alias("daily_units")
+    )
+    figures = star.products.join(speed, "product_id", "left").select(
+        "product_id",
+        F.col("name").alias("product_name"),
+        F.col("quantity").alias("stock"),
+        F.coalesce("daily_units", F.lit(0.0)).alias("daily_units"),
+        F.date_diff("expiry_date", today).alias("days_to_expiry"),
+        F.col("price").cast("double").alias("_price"),
+    )
+    left = F.col("stock") - F.col("daily_units") * F.when(F.col("days_to_expiry") < 0, 0).otherwise(F.col("days_to_expiry"))
+    return figures.withColumn("unsold_at_expiry", F.when(left < 0, 0.0).otherwise(left)).select(
+        "product_id",
+        "product_name",
+        "stock",
+        "daily_units",
+        ratio("stock", "daily_units").alias("days_of_cover"),
+        "days_to_expiry",
+        "unsold_at_expiry",
+        (F.col("unsold_at_expiry") * F.col("_price")).alias("unsold_value"),
+    )
+
+
+def revenue_drivers(star: Star) -> DataFrame:
+    """Each category's change in yearly revenue, split into volume, price, new and dropped products.
+
+    Only sales with units and a total count.  Every product's year is paired with the next
+    by counting it twice, as the later year and as the earlier one of the year after, so
+    one grouping replaces a join of the years.
+    """
+    sold = star.fact_rows("sale_product_id", "sale_date").where("sale_quantity > 0 AND sale_total_price IS NOT NULL")
+    yearly = sold.groupBy(F.col("sale_product_id").alias("product_id"), F.year("sale_date").alias("year")).agg(
+        F.sum("sale_quantity").alias("u"), F.sum(F.col("sale_total_price").cast("double")).alias("r")
+    )
+    sides = F.array(
+        F.struct(F.col("year").alias("year"), F.lit(1).alias("later")), F.struct((F.col("year") + 1).alias("year"), F.lit(0).alias("later"))
+    )
+    paired = (
+        yearly.select("product_id", "u", "r", F.inline(sides))
+        .groupBy("product_id", "year")
+        .agg(*[F.sum(F.when(F.col("later") == side, F.col(c))).alias(f"{c}{side}") for side in (0, 1) for c in ("u", "r")])
+    )
+    # years (one row each) in which some product was sold, and in the year before as well
+    complete = paired.groupBy("year").agg(F.count("u0").alias("n0"), F.count("u1").alias("n1")).where("n0 > 0 AND n1 > 0")
+    categories = star.products.select("product_id", F.col("category").alias("product_category"))
+    rows = paired.join(F.broadcast(complete.select("year")), "year").join(categories, "product_id")
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0.0))
+    before_price, after_price = F.col("r0") / F.col("u0"), F.col("r1") / F.col("u1")
+    return rows.groupBy("year", "product_category").agg(
+        total("r0").alias("revenue_before"),
+        total("r1").alias("revenue_after"),
+        total((F.col("u1") - F.col("u0")) * before_price).alias("volume_effect"),
+        total((after_price - before_price) * F.col("u1")).alias("price_effect"),
+        total(F.when(F.col("u0").isNull(), F.col("r1"))).alias("new_products"),
+        total(F.when(F.col("u1").isNull(), -F.col("r0"))).alias("dropped_products"),
+    )
+
+
+def seasonality(star: Star) -> DataFrame:
+    """How far each calendar month lies above or below a category's average month.
+
+    A category has a row for every calendar month with sales of any category, its own or
+    not; revenue is averaged over the years in which that month had sales.
+    """
+    monthly = star.fact_rows("sale_product_id", "sale_date").groupBy(
+        F.col("sale_product_id").alias("product_id"), F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
+    ).agg(revenue())
+    years = monthly.groupBy("month").agg(F.count_distinct("year").alias("years"))  # twelve rows at most
+    categories = star.products.select("product_id", F.col("category").alias("product_category"))
+    by_month = F.array(*[F.coalesce(F.sum(F.when(F.col("month") == m, F.col("revenue"))), F.lit(0.0)) for m in range(1, 13)])
+    grid = (
+        monthly.join(categories, "product_id")
+        .groupBy("product_category")
+        .agg(by_month.alias("months"))
+        .select("product_category", F.posexplode("months").alias("month", "revenue"))
+        .withColumn("month", F.col("month") + 1)
+    )
+    averages = grid.join(F.broadcast(years), "month").withColumn("avg_revenue", F.col("revenue") / F.col("years"))
+    usual = F.avg("avg_revenue").over(Window.partitionBy("product_category"))
+    return averages.select(
+        "product_category", "month", "years", "avg_revenue", ratio(F.col("avg_revenue"), usual).alias("seasonal_index")
+    )

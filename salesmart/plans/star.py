@@ -180,15 +180,20 @@ class Star:
         )
 
     @cached_property
-    def sales(self) -> DataFrame:
-        """The stored fact: dense sale_id in arrival order and the sale date's id.
+    def numbered_facts(self) -> DataFrame:
+        """Facts with a dense sale_id in arrival order, the sale date's id and the row they came from.
 
         The date dimension is bounded by the calendar (one row per day), so it is
         broadcast explicitly.
         """
         dates = self.dates.select(F.col("full_date").alias("sale_date"), F.col("date_id").alias("sale_date_id"))
         with_dates = self.facts.join(F.broadcast(dates), "sale_date")
-        return dense_ids(with_dates, list(ARRIVAL_ORDER), "sale_id").select(*FACT_COLUMNS)
+        return dense_ids(with_dates, list(ARRIVAL_ORDER), "sale_id")
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        """The stored fact."""
+        return self.numbered_facts.select(*FACT_COLUMNS)
 
     @cached_property
     def rejected(self) -> DataFrame:

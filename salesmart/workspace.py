@@ -34,6 +34,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("version_path", T.StringType()),
         T.StructField("tables", T.StringType()),
         T.StructField("source", T.StringType()),
+        T.StructField("folders", T.StringType()),
     ]
 )
 
@@ -127,10 +128,33 @@ class Version:
     counts: dict[str, int] = field(default_factory=dict)
     order: list[str] = field(default_factory=list)
     source: str | None = None
+    shared: dict[str, list[str]] = field(default_factory=dict)
+    written_here: bool = False
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold a table: its own, or also those it shares with earlier versions."""
+        return self.shared.get(name) or [self.table_path(name)]
+
+    def keep(self, name: str, earlier: "Version") -> None:
+        """Take over a table of an earlier version as it is, without copying a file."""
+        self._share(name, earlier.folders(name), earlier.counts.get(name, 0))
+
+    def append(self, name: str, df: DataFrame, earlier: "Version") -> int:
+        """Take over a table of an earlier version and add rows to it in a folder of their own."""
+        rows = write_counted(df, self.table_path(name))
+        folders = [*earlier.folders(name), self.table_path(name)] if rows else earlier.folders(name)
+        self._share(name, folders, earlier.counts.get(name, 0) + rows)
+        return rows
+
+    def _share(self, name: str, folders: list[str], rows: int) -> None:
+        self.shared[name] = folders
+        self.counts[name] = rows
+        if name not in self.order:
+            self.order.append(name)
+
     def write(self, name: str, df: DataFrame) -> int:
         rows = write_counted(df, self.table_path(name))
         self.counts[name] = rows
@@ -165,8 +189,20 @@ class Version:
         return {name: done[name] for name in tables}
 
     def read(self, name: str) -> DataFrame:
+        return self.store.spark.read.parquet(*self.folders(name))
+
+    def read_own(self, name: str) -> DataFrame:
+        """Only the rows that this version added to a table."""
         return self.store.spark.read.parquet(self.table_path(name))
 
+    def delete_own(self, name: str) -> None:
+        """Delete the folder this run wrote for a table; versions of other runs are refused."""
+        if not self.written_here:
+            raise PermissionError(f"{self.table_path(name)} was not written by this run")
+        spark = self.store.spark
+        folder = spark._jvm.org.apache.hadoop.fs.Path(self.table_path(name))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
     def published_counts(self) -> dict[str, int]:
         """Row counts of the tables readers see; names starting with '_' are internal."""
         return {n: self.counts[n] for n in self.order if not n.startswith("_")}
@@ -177,7 +213,7 @@ class Version:
         )
 
     def publish(self) -> None:
-        row = (self.run_id, self.path, json.dumps(self.published_counts()), self.source)
+        row = (self.run_id, self.path, json.dumps(self.published_counts()), self.source, json.dumps(self.shared))
         manifest = self.store.spark.createDataFrame([row], MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("append").json(self.store.manifest_path)
 
@@ -193,29 +229,33 @@ class TableStore:
     def begin(self, source: str | None = None) -> Version:
         """A new version; ``source`` records what input it is built from."""
         run_id = new_run_id()
-        return Version(self, run_id, f"{self.root}/v_{run_id}", source=source)
+        return Version(self, run_id, f"{self.root}/v_{run_id}", source=source, written_here=True)
 
     def find(self, source: str) -> Version | None:
         """The newest published version built from ``source``, or None."""
         manifest = read_json_rows(self.spark, MANIFEST_SCHEMA, self.manifest_path)
         if manifest is None:
             return None
-        latest = manifest.where(F.col("source") == source).orderBy(F.col("run_id").desc()).limit(1).collect()
-        if not latest:
+        return self._newest(manifest.where(F.col("source") == source))
+
+    def latest(self) -> Version | None:
+        """The newest published version, or None."""
+        manifest = read_json_rows(self.spark, MANIFEST_SCHEMA, self.manifest_path)
+        return None if manifest is None else self._newest(manifest)
+
+    def _newest(self, manifest: DataFrame) -> Version | None:
+        row = manifest.orderBy(F.col("run_id").desc()).limit(1).first()
+        if row is None:
             return None
-        row = latest[0]
         counts = json.loads(row["tables"])
-        return Version(self, row["run_id"], row["version_path"], counts, list(counts), source)
+        return Version(
+            self, row["run_id"], row["version_path"], counts, list(counts), row["source"], json.loads(row["folders"] or "{}")
+        )
 
     def current(self) -> tuple[str, dict[str, int]] | None:
         """Newest published version folder and its table counts, or None."""
-        manifest = read_json_rows(self.spark, MANIFEST_SCHEMA, self.manifest_path)
-        if manifest is None:
-            return None
-        latest = manifest.orderBy(F.col("run_id").desc()).limit(1).collect()
-        if not latest:
-            return None
-        return latest[0]["version_path"], json.loads(latest[0]["tables"])
+        found = self.latest()
+        return None if found is None else (found.path, found.counts)
 
     def published(self) -> list[tuple[str, str, dict[str, int]]]:
         """Every published version as (run_id, folder, table counts), oldest first."""
@@ -233,10 +273,10 @@ class TableStore:
         return self.spark.read.parquet(*paths)
 
     def read(self, name: str) -> DataFrame:
-        found = self.current()
+        found = self.latest()
         if found is None:
             raise FileNotFoundError(f"nothing published under {self.root}")
-        return self.spark.read.parquet(f"{found[0]}/{name}")
+        return found.read(name)
 
     def counts_frame(self) -> DataFrame:
         found = self.current()
