@@ -42,7 +42,7 @@ def write_shared_countries(star: Star, version: Version) -> None:
     Their other lookups (cities, postal codes and so on) are stored as usual.
     """
     version.write_all({
-        "_spellings": lambda: country_spellings(star.attribute_rows),
+        "_spellings": lambda: country_spellings(star.staging),
         "_lookups": lambda: build_lookups(star.attribute_rows),
     })
     spellings = version.read("_spellings")

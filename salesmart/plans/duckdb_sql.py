@@ -551,7 +551,6 @@ SELECT customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_siz
 """
 
 
-# Every job with a DuckDB statement of its result, by job name.
 # Staging rows more than 30 days late: sale date to load date, in days.
 STREAM_LATE_ROWS_SQL = f"""WITH {STAGING_CTE}
 SELECT source_file, source_line, sale_date, loaded_at,
@@ -567,6 +566,92 @@ FROM staging
 WHERE sale_date IS NOT NULL AND date_diff('day', sale_date, CAST(loaded_at AS DATE)) <= 30
 GROUP BY sale_date"""
 
+REPORT_STOCK_OUTLOOK_SQL = with_star("""
+, today AS (SELECT max(sale_date) AS day FROM facts),
+speed AS (
+  SELECT sale_product_id AS product_id, COALESCE(sum(sale_quantity), 0) / 90.0::DOUBLE AS daily_units
+  FROM facts, today WHERE sale_date > day - INTERVAL 90 DAY GROUP BY 1
+),
+figures AS (
+  SELECT p.*, COALESCE(s.daily_units, 0)::DOUBLE AS daily_units, CAST(p.expiry_date - today.day AS INT) AS days_to_expiry
+  FROM star_products p CROSS JOIN today LEFT JOIN speed s USING (product_id)
+),
+outlook AS (
+  SELECT *, CASE WHEN quantity IS NULL OR days_to_expiry IS NULL THEN NULL
+                 ELSE greatest(quantity - daily_units * greatest(days_to_expiry, 0), 0) END AS unsold
+  FROM figures
+)
+SELECT product_id, name AS product_name, quantity AS stock, daily_units,
+       quantity / nullif(daily_units, 0) AS days_of_cover, days_to_expiry,
+       unsold AS unsold_at_expiry, unsold * CAST(price AS DOUBLE) AS unsold_value
+FROM outlook""")
+
+REPORT_REVENUE_DRIVERS_SQL = with_star("""
+, yearly AS (
+  SELECT sale_product_id AS id, CAST(year(sale_date) AS INT) AS year, sum(sale_quantity) AS u,
+         sum(CAST(sale_total_price AS DOUBLE)) AS r
+  FROM facts WHERE sale_quantity > 0 AND sale_total_price IS NOT NULL GROUP BY 1, 2
+),
+years AS (SELECT DISTINCT year FROM yearly WHERE year - 1 IN (SELECT year FROM yearly)),
+pairs AS (
+  SELECT y.year, p.category, b.u AS u0, b.r AS r0, a.u AS u1, a.r AS r1
+  FROM years y CROSS JOIN star_products p
+  LEFT JOIN yearly b ON b.id = p.product_id AND b.year = y.year - 1
+  LEFT JOIN yearly a ON a.id = p.product_id AND a.year = y.year
+  WHERE a.id IS NOT NULL OR b.id IS NOT NULL
+)
+SELECT year, category AS product_category,
+       COALESCE(sum(r0), 0) AS revenue_before, COALESCE(sum(r1), 0) AS revenue_after,
+       COALESCE(sum((u1 - u0) * (r0 / u0)), 0) AS volume_effect,
+       COALESCE(sum((r1 / u1 - r0 / u0) * u1), 0) AS price_effect,
+       COALESCE(sum(r1) FILTER (u0 IS NULL), 0) AS new_products,
+       COALESCE(-sum(r0) FILTER (u1 IS NULL), 0) AS dropped_products
+FROM pairs GROUP BY year, category""")
+
+REPORT_SEASONALITY_SQL = with_star("""
+, months AS (SELECT month(sale_date) AS month, count(DISTINCT year(sale_date)) AS years FROM facts GROUP BY 1),
+sold AS (
+  SELECT p.category, month(f.sale_date) AS month, sum(CAST(f.sale_total_price AS DOUBLE)) AS revenue
+  FROM facts f JOIN star_products p ON p.product_id = f.sale_product_id GROUP BY 1, 2
+),
+averages AS (
+  SELECT c.category, m.month, m.years, COALESCE(s.revenue, 0) / m.years AS avg_revenue
+  FROM (SELECT DISTINCT category FROM sold) c CROSS JOIN months m
+  LEFT JOIN sold s ON s.category IS NOT DISTINCT FROM c.category AND s.month = m.month
+)
+SELECT category AS product_category, CAST(month AS INT) AS month, years, avg_revenue,
+       avg_revenue / nullif(avg(avg_revenue) OVER (PARTITION BY category), 0) AS seasonal_index
+FROM averages""")
+
+SNOW_SHARED_COUNTRIES_SQL = with_staging("""
+, spelled AS (
+  SELECT spelling, count(*) AS uses, trim(spelling, ' ') AS form FROM (
+    SELECT customer_country AS spelling FROM staging UNION ALL SELECT seller_country FROM staging
+    UNION ALL SELECT store_country FROM staging UNION ALL SELECT supplier_country FROM staging
+  ) WHERE trim(spelling, ' ') <> '' GROUP BY 1
+),
+names AS (
+  SELECT lower(form) AS folded, form AS country FROM spelled GROUP BY lower(form), form
+  QUALIFY row_number() OVER (PARTITION BY lower(form) ORDER BY sum(uses) DESC, form) = 1
+),
+numbered AS (SELECT *, row_number() OVER (ORDER BY country) AS country_id FROM names)
+SELECT spelling, country_id, country, uses FROM spelled JOIN numbered ON folded = lower(form)""")
+
+CUSTOMER_DATA_RETENTION_SQL = with_star("""
+, bought AS (SELECT sale_customer_id AS customer_id, max(sale_date) AS last_sale FROM staging WHERE sale_customer_id IS NOT NULL GROUP BY 1),
+marked AS (
+  SELECT c.*, b.last_sale, COALESCE((SELECT max(last_sale) FROM bought) - b.last_sale > 365, false) AS anonymized
+  FROM star_customers c JOIN bought b USING (customer_id)
+)
+SELECT customer_id, CASE WHEN NOT anonymized THEN first_name END AS first_name,
+       CASE WHEN NOT anonymized THEN last_name END AS last_name, age,
+       CASE WHEN NOT anonymized THEN email END AS email, country,
+       CASE WHEN NOT anonymized THEN postal_code END AS postal_code,
+       pet_type, pet_breed, pet_category, last_sale, anonymized
+FROM marked""")
+
+
+# Every job with a DuckDB statement of its result, by job name.
 DUCKDB_SQL: dict[str, str] = {
     "staging_dedup": STAGING_DEDUP_SQL,
     "staging_file_counts": STAGING_FILE_COUNTS_SQL,
@@ -602,6 +687,11 @@ DUCKDB_SQL: dict[str, str] = {
     "report_rating_extremes": REPORT_RATING_EXTREMES_SQL,
     "report_rating_sales_correlation": REPORT_RATING_SALES_CORRELATION_SQL,
     "report_most_reviewed": REPORT_MOST_REVIEWED_SQL,
+    "report_stock_outlook": REPORT_STOCK_OUTLOOK_SQL,
+    "report_revenue_drivers": REPORT_REVENUE_DRIVERS_SQL,
+    "report_seasonality": REPORT_SEASONALITY_SQL,
+    "snow_shared_countries": SNOW_SHARED_COUNTRIES_SQL,
+    "customer_data_retention": CUSTOMER_DATA_RETENTION_SQL,
     "latest_tie_customers": LATEST_TIE_CUSTOMERS_SQL,
     "snow_literal_entity_counts": SNOW_LITERAL_ENTITY_COUNTS_SQL,
     "customer_dim_upsert": CUSTOMER_DIM_UPSERT_SQL,

@@ -171,3 +171,25 @@ def test_a_stray_quote_loses_no_record(spark):
     assert found[0].fields.store_name == '5" tank'
     assert found[1].fields.product_description == 'one, "two"\nthree'
     assert found[2].fields.product_description == 'a "b", c'
+
+
+@pytest.mark.parametrize("partitions", ["1", "7"])
+def test_an_unclosed_quote_is_not_gathered(spark, monkeypatch, partitions):
+    """The lines after a quote that never closes are one invalid record, cut off at the limit."""
+    monkeypatch.setattr(csv_load.csv_files, "RECORD_CHARS", 5_000)
+    before = [made_up_record(id=str(i), product_description='"two\nlines"' if i % 3 == 0 else "") for i in range(300)]
+    after = [made_up_record(id=str(i)) for i in range(1_000)]
+    lines = made_up_lines(spark, [*before, made_up_record(id="7", store_name='"open'), *after])
+    folder = tempfile.mkdtemp(prefix="run-csv-", dir="/tmp") + "/files"
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        csv_load.csv_files.write_files(lines, folder)
+        found = csv_load.csv_files.records(csv_load.csv_files.read_lines(spark, folder)).orderBy("line_number").collect()
+        reasons = csv_load.classify(csv_load.csv_files.parse_fields(spark.createDataFrame(found))).orderBy("line_number").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert [r.record for r in found[:-1]] == before
+    assert [r.complete for r in found] == [True] * 300 + [False]
+    assert found[-1].line_number == 402 and len(found[-1].record) < 5_000
+    assert [r.reason for r in reasons] == [None] * 300 + ["field_count"]
