@@ -1,9 +1,10 @@
 """Finding benchmark passages in documents with suffix arrays.
 
 Every shard of documents gets a suffix array of its words, and every suffix of every
-benchmark item is looked up in it by binary search, one word deeper at a time.  That
-gives all places where a window of the item occurs; from there each match is
-followed to its end, so the longest verbatim match and its place are known too.
+benchmark item is looked up in it by binary search, one word deeper at a time; suffixes
+that begin with the same window are looked up once.  That gives all places where a window
+of an item occurs.  Matches are then followed to their end from where they begin, so the
+longest verbatim match and its place are known too.
 """
 
 from __future__ import annotations
@@ -32,23 +33,58 @@ MATCHES = T.StructType(
 
 @dataclass
 class Passages:
-    """Benchmark items as word numbers, with a 0 after each item."""
+    """Benchmark items as word numbers, one after another.
+
+    ``item`` and ``left`` give each word's item and how many of its words are left from
+    there.  Windows with the same words are one: ``size`` holds its length and ``query`` a
+    place where it begins.  ``begins`` lists all such places, by window and then by the
+    word before (0 at the start of an item); ``before`` holds both as one number.
+    """
 
     ids: list[str | None]
     vocabulary: np.ndarray
     words: np.ndarray
     item: np.ndarray
     left: np.ndarray
-    window: np.ndarray
+    size: np.ndarray
+    query: np.ndarray
+    begins: np.ndarray
+    before: np.ndarray
 
     @staticmethod
     def build(ids: list[str | None], texts: list[str | None], window: int) -> "Passages":
         hashes, _, bounds = hash_texts(texts, NOT_ALPHANUMERIC)
-        vocabulary, numbers = np.unique(hashes, return_inverse=True)
+        vocabulary, words = np.unique(hashes, return_inverse=True)
+        words = words.astype(np.int64) + 1
         sizes = np.diff(bounds)
         item = np.repeat(np.arange(len(ids)), sizes)
         left = bounds[1:][item] - np.arange(len(item))
-        return Passages(ids, vocabulary, numbers.astype(np.int64) + 1, item, left, np.minimum(sizes, window)[item])
+        size = np.minimum(sizes, window)[item]
+        begins = np.flatnonzero(left >= size)
+        value = size[begins].astype(np.uint64)
+        for depth in range(window):
+            inside = depth < size[begins]
+            more = value * np.uint64(0x9E3779B97F4A7C15) + hashes[np.minimum(begins + depth, len(words) - 1)]
+            value = np.where(inside, more ^ (more >> np.uint64(29)), value)
+        _, query, number = np.unique(value, return_index=True, return_inverse=True)
+        first = left == sizes[item]
+        previous = np.where(first, 0, np.roll(words, 1))[begins]
+        before = number * (len(vocabulary) + 2) + previous
+        order = np.argsort(before, kind="stable")
+        return Passages(ids, vocabulary, words, item, left, size[begins[query]], begins[query], begins[order], before[order])
+
+    def places(self, windows: np.ndarray, previous: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Where each of ``windows`` begins: (number in ``windows``, place), leaving out the word before, if given."""
+        base = windows * (len(self.vocabulary) + 2)
+        bounds = [np.searchsorted(self.before, base), np.searchsorted(self.before, base + len(self.vocabulary) + 1, side="right")]
+        if previous is not None:
+            bounds[1:1] = [np.searchsorted(self.before, base + previous), np.searchsorted(self.before, base + previous, side="right")]
+        of, at = [], []
+        for low, high in zip(bounds[::2], bounds[1::2]):
+            counts = high - low
+            of.append(np.repeat(np.arange(len(windows)), counts))
+            at.append(np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()))
+        return np.concatenate(of), self.begins[np.concatenate(at)]
 
 
 def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
@@ -78,44 +114,54 @@ def bound(column, low: np.ndarray, high: np.ndarray, wanted: np.ndarray, after:
     return low
 
 
-def find_passages(words: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All occurrences of item windows in a shard: (place, window length, item, match length).
+def find_passages(words: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """All occurrences of windows in a shard: (place, window).
 
     ``words`` are word numbers of the shard with 0 for words that no item has and
-    between documents.  The match length says how far the item and the document agree
-    from that place on.
+    between documents.
     """
-    deepest = int(passages.window.max(initial=0))
+    deepest = int(passages.size.max(initial=0))
     array = suffix_array(words, deepest)
     padded = np.concatenate([words, np.zeros(deepest + 1, dtype=words.dtype)])
-    query = np.flatnonzero(passages.left >= passages.window)
-    low = np.zeros(len(query), dtype=np.int64)
-    high = np.full(len(query), len(array), dtype=np.int64)
-    places, queries = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    window = np.arange(len(passages.query))
+    low = np.zeros(len(window), dtype=np.int64)
+    high = np.full(len(window), len(array), dtype=np.int64)
+    places, windows = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     depth = 0
-    while len(query):
-        wanted = passages.words[query + depth]
+    while len(window):
+        wanted = passages.words[passages.query[window] + depth]
         column = lambda at: padded[array[at] + depth]
         first = bound(column, low, high, wanted, after=False)
         high = bound(column, first, high, wanted, after=True)
         low, depth = first, depth + 1
-        whole = (passages.window[query] == depth) & (low < high)
+        whole = (passages.size[window] == depth) & (low < high)
         counts = (high - low)[whole]
         starts = np.repeat(low[whole] - np.cumsum(counts) + counts, counts)
         places.append(array[starts + np.arange(counts.sum())])
-        queries.append(np.repeat(query[whole], counts))
-        more = (passages.window[query] > depth) & (low < high)
-        query, low, high = query[more], low[more], high[more]
-    place, query = np.concatenate(places), np.concatenate(queries)
+        windows.append(np.repeat(window[whole], counts))
+        more = (passages.size[window] > depth) & (low < high)
+        window, low, high = window[more], low[more], high[more]
+    return np.concatenate(places), np.concatenate(windows)
+
 
-    length = passages.window[query].copy()
+def match_lengths(words: np.ndarray, passages: Passages, place: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Verbatim matches as (place, length), each from its first word on.
+
+    A match that the words before it belong to as well is left out: it is part of a
+    longer one.
+    """
+    previous = np.where(place > 0, words[place - 1], 0)
+    of, begin = passages.places(window, np.where(previous > 0, previous, len(passages.vocabulary) + 1))
+    place, length = place[of], passages.size[window][of]
     alive = np.arange(len(place))
     while len(alive):
-        alive = alive[passages.left[query[alive]] > length[alive]]
-        at = np.minimum(place[alive] + length[alive], len(padded) - 1)
-        alive = alive[padded[at] == passages.words[query[alive] + length[alive]]]
+        alive = alive[passages.left[begin[alive]] > length[alive]]
+        at = place[alive] + length[alive]
+        inside = at < len(words)
+        alive, at = alive[inside], at[inside]
+        alive = alive[words[at] == passages.words[begin[alive] + length[alive]]]
         length[alive] += 1
-    return place, passages.window[query], passages.item[query], length
+    return place, length
 
 
 def match_shard(texts: pd.Series, passages: Passages) -> list[tuple[int, list[int], list[str], int, int]]:
@@ -133,29 +179,32 @@ def match_shard(texts: pd.Series, passages: Passages) -> list[tuple[int, list[in
     # only runs of known words as long as the shortest window can hold a match
     edges = np.flatnonzero(np.diff(np.concatenate([[0], (line > 0).astype(np.int8), [0]])))
     begins, ends = edges[::2], edges[1::2]
-    enough = ends - begins >= passages.window.min()
+    enough = ends - begins >= passages.size.min()
     begins, ends = begins[enough], ends[enough] + 1
     sizes_kept = ends - begins
     kept = np.repeat(begins - np.cumsum(sizes_kept) + sizes_kept, sizes_kept) + np.arange(sizes_kept.sum())
-    place, window, item, length = find_passages(line[kept], passages)
+    place, window = find_passages(line[kept], passages)
+    longest_at, length = match_lengths(line[kept], passages, place, window)
 
     starts = bounds[:-1] + np.arange(len(sizes))
-    place = kept[place]
+    place, longest_at = kept[place], kept[longest_at]
     marks = np.zeros(len(line) + 1, dtype=np.int64)
     np.add.at(marks, place, 1)
-    np.add.at(marks, place + window, -1)
+    np.add.at(marks, place + passages.size[window], -1)
     edges = np.flatnonzero(np.diff(np.concatenate([[0], (np.cumsum(marks) > 0).astype(np.int8), [0]])))
     hit_owner = np.searchsorted(starts, edges[::2], side="right") - 1
-    text_of = np.searchsorted(starts, place, side="right") - 1
-    pairs = np.unique(np.stack([text_of, item]), axis=1)
-    order = np.lexsort([-place, length])
-    best = dict(zip(text_of[order].tolist(), zip(length[order].tolist(), place[order].tolist())))
+    text_of = lambda at: np.searchsorted(starts, at, side="right") - 1
+    found = np.unique(text_of(place) * len(passages.query) + window)
+    of, begin = passages.places(found % len(passages.query))
+    pairs = np.unique((found // len(passages.query))[of] * len(passages.ids) + passages.item[begin])
+    order = np.lexsort([-longest_at, length])
+    best = dict(zip(text_of(longest_at[order]).tolist(), zip(length[order].tolist(), longest_at[order].tolist())))
 
     hits: dict[int, list[int]] = {}
     for i, a, b in zip(hit_owner.tolist(), edges[::2].tolist(), edges[1::2].tolist()):
         hits.setdefault(i, []).extend((a - int(starts[i]), b - int(starts[i])))
     items: dict[int, set[str]] = {}
-    for i, k in pairs.T.tolist():
+    for i, k in zip((pairs // len(passages.ids)).tolist(), (pairs % len(passages.ids)).tolist()):
         if passages.ids[k] is not None:
             items.setdefault(i, set()).add(passages.ids[k])
     rows = []
@@ -230,5 +279,5 @@ def benchmark_matches(
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents in which no passage of the benchmark occurs."""
-    found = benchmark_matches(documents, benchmark, window)
-    return found.where(F.size("matches.hits") == 0).select(*[found[c] for c in documents.columns])
+    whole = documents.select("text", F.struct("*").alias("document"))
+    return benchmark_matches(whole, benchmark, window).where(F.size("matches.hits") == 0).select("document.*")

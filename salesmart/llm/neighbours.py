@@ -118,8 +118,9 @@ def nearest_neighbours(
     take no part, and only vectors of the same length are compared.  A repeated
     vec_id is one row: that with the first vector in order.
 
-    The router is fitted on about ``sample_rows`` distinct vectors, but every row is
-    indexed.  There are enough parts to keep them near ``part_rows`` rows.  Each query visits
+    The router is fitted on about ``sample_rows`` of the different vectors (all, if there are
+    fewer), but every row is indexed.  Parts hold about ``part_rows`` rows; there are at most
+    512, so beyond two million rows they grow.  Each query visits
     its most probable parts until they hold ``probe_mass`` of the router's probability and k + 1 rows,
     so queries in a clear cluster visit few and those between clusters more.  Of rows with equal vectors only the
     k + 1 smallest ids can be in a result, so the others are left out before the
@@ -135,8 +136,8 @@ def nearest_neighbours(
         .checkpoint()
     )
     same = Window.partitionBy(F.xxhash64("v"), "v").orderBy("vec_id")
-    candidates = rows.select("vec_id", "v", F.row_number().over(same).alias("_n")).where(F.col("_n") <= k + 1).drop("_n")
-    count = rows.count()
+    candidates = rows.select("vec_id", "v", F.row_number().over(same).alias("copy")).where(F.col("copy") <= k + 1).checkpoint()
+    count, different = candidates.agg(F.count("copy"), F.count_if(F.col("copy") == 1)).first()
     parts = 1 << int(np.clip(np.ceil(np.log2(max(count, 1) / part_rows)), 3, 9))
 
     def fit(sample: pd.DataFrame) -> pd.DataFrame:
@@ -149,8 +150,9 @@ def nearest_neighbours(
         router = Router.fit(found, wanted)
         return pd.DataFrame({"hidden": [router.hidden.ravel()], "out": [router.out.ravel()], "size": [size]})
 
-    share = min(1.0, sample_rows / max(count, 1))
-    sample = rows.where(F.pmod(F.xxhash64("v"), F.lit(1 << 20)) < share * (1 << 20)).select("v").distinct()
+    share = min(1.0, sample_rows / max(different, 1))
+    sampled = F.pmod(F.xxhash64("v"), F.lit(1 << 20)) < share * (1 << 20)
+    sample = candidates.where((F.col("copy") == 1) & sampled).select("v")
     fitted = sample.groupBy().applyInPandas(fit, "hidden array<float>, out array<float>, size int").first()
     if fitted is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")

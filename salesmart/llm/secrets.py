@@ -193,12 +193,12 @@ def without_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     clean = F.aggregate(
-        F.col("_spans"), start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
+        F.col("spans"), start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
     )
-    marked = documents.withColumn("_spans", secret_spans(documents)).withColumn(
-        "_clean", F.when(F.size("_spans") > 0, clean).otherwise(text)
-    )
-    changed = {"text": F.col("_clean")}
+    whole = documents.select("text", F.struct("*").alias("document"))
+    marked = whole.withColumn("spans", secret_spans(whole)).withColumn("clean", F.when(F.size("spans") > 0, clean).otherwise(text))
+    old = lambda column: F.col("document").getField(column)
+    changed = {"text": F.col("clean")}
     if "n_chars" in documents.columns:
-        changed["n_chars"] = F.when(F.size("_spans") > 0, F.length("_clean").cast("long")).otherwise(F.col("n_chars"))
-    return marked.select(*[changed.get(c, F.col(c)).alias(c) for c in documents.columns])
+        changed["n_chars"] = F.when(F.size("spans") > 0, F.length("clean").cast("long")).otherwise(old("n_chars"))
+    return marked.select(*[changed.get(c, old(c)).alias(c) for c in documents.columns])

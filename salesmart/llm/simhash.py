@@ -186,11 +186,10 @@ def keep_one_per_group(
     kept = (
         groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("component_id", "fingerprint")
-        .agg(F.min("text_hash").alias("_text_hash"))
-        .select(F.col("component_id").alias("_id"), "_text_hash")
+        .agg(F.min("text_hash").alias("kept_hash"))
+        .select(F.col("component_id").alias("kept_id"), "kept_hash")
         .distinct()
     )
-    met = documents.withColumn("_hash", F.xxhash64("text")).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text_hash"))
-    )
-    return met.dropDuplicates(["_id", "_text_hash"]).select(*[documents[c] for c in documents.columns])
+    whole = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("document"))
+    met = whole.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")))
+    return met.dropDuplicates(["doc_id", "text_hash"]).select("document.*")
