@@ -163,7 +163,7 @@ def fit_toxicity(
 
     ``max_positive`` and ``max_unlabelled`` bound the fitted sample (in expectation:
     texts are taken by their hash).  Copies of a text count once.  Each classifier
-    sees every positive and its own part of the unlabelled text, in a task of its
+    sees every positive and its own part of the unlabelled text (confirmed toxic texts among it), in a task of its
     own; only the weights return to the driver.  The class prior is the share of
     toxic documents among all labelled ones outside the held-out part.  Without
     usable positives the model gives every text the prior.
@@ -185,10 +185,14 @@ def fit_toxicity(
     )
     sampled = marked.where(
         ((F.col("label") == 1) & (F.col("share") < positive_share)) | (F.col("share") < other_share)
-    ).select(F.xxhash64("text").alias("text_hash"), "label", text_features("text").alias("features"))
-    once = sampled.groupBy("text_hash").agg(F.max("label").alias("label"), F.first("features").alias("features"))
-    parts = F.when(F.col("label") == 1, F.sequence(F.lit(0), F.lit(classifiers - 1))).otherwise(
-        F.array(F.pmod("text_hash", F.lit(classifiers)).cast("int"))
+    ).select(F.xxhash64("text").alias("text_hash"), "share", "label", text_features("text").alias("features"))
+    once = sampled.groupBy("text_hash").agg(
+        F.max("label").alias("toxic"), F.first("share").alias("share"), F.first("features").alias("features")
+    )
+    # the prior is taken off the risk of unlabelled text, which must therefore hold toxic texts too
+    roles = F.concat(
+        F.when((F.col("toxic") == 1) & (F.col("share") < positive_share), F.sequence(F.lit(0), F.lit(classifiers - 1))).otherwise(F.array()),
+        F.when(F.col("share") < other_share, F.array(-1 - F.pmod("text_hash", F.lit(classifiers)).cast("int"))).otherwise(F.array()),
     )
 
     def fit(part: pd.DataFrame) -> pd.DataFrame:
@@ -200,7 +204,12 @@ def fit_toxicity(
         )
         return pd.DataFrame({"weights": [found]})
 
-    fitted = once.withColumn("part", F.explode(parts)).groupBy("part").applyInPandas(fit, "weights array<float>")
+    placed = once.select("features", F.explode(roles).alias("role")).select(
+        "features",
+        F.when(F.col("role") < 0, -1 - F.col("role")).otherwise(F.col("role")).alias("part"),
+        (F.col("role") >= 0).cast("int").alias("label"),
+    )
+    fitted = placed.groupBy("part").applyInPandas(fit, "weights array<float>")
     rows = [np.array(r["weights"], dtype=np.float32) for r in fitted.collect()]
     if not rows:
         rows = [fit_weights([], [], np.zeros(0, dtype=bool), prior)]
