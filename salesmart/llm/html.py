@@ -20,11 +20,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.workspace import shared_root
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
-    r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
     re.DOTALL,
 )
+UNCLOSED = re.compile(r"<!(?:--|\[CDATA\[).*", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 # Elements whose content is text for programs, not for readers.
@@ -117,8 +120,10 @@ def tokens(page: str) -> Iterator[tuple[str, str, float]]:
         del stack[place:]
         return region
 
-    while found := TOKEN.search(page, at):
-        name = (found["name"] or "").lower()
+    # behind the last > only a comment can begin; anything else there is text
+    last = page.rfind(">")
+    while found := TOKEN.search(page, at) if at <= last else UNCLOSED.search(page, at):
+        name = (found.groupdict().get("name") or "").lower()
         add_text(page[at : found.start()])
         at = found.end()
         if not name:
@@ -166,13 +171,17 @@ def tag_places(page: str) -> Counter:
         elif value in ARTICLE:
             marked = True
             depth = max(0, depth + (1 if kind == "open" else -1))
-        elif value in INLINE or value in EMPTY or len(value) <= 10:
+        else:
             counts[value, depth > 0] += 1
     return counts if marked else Counter()
 
 
 def learn_tag_weights(pages: DataFrame) -> dict[str, float]:
-    """Negative score of each tag, from all pages that mark their article."""
+    """Negative score of each tag, from all pages that mark their article.
+
+    Tags that make up less than a hundred-thousandth of all words and tags, such as
+    misspelt ones, keep the usual score; so at most that many weights are kept.
+    """
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = Counter()
@@ -181,15 +190,16 @@ def learn_tag_weights(pages: DataFrame) -> dict[str, float]:
                 total.update(tag_places(page or ""))
         yield pd.DataFrame([(t, i, n) for (t, i), n in total.items()], columns=["tag", "inside", "n"])
 
-    rows = (
+    shared_root(pages.sparkSession)
+    counted = (
         pages.select("html")
         .mapInPandas(count, "tag string, inside boolean, n long")
         .groupBy("tag")
         .agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "tag")
-        .limit(200)
-        .collect()
+        .checkpoint()
     )
+    least = (counted.agg(F.sum("n")).first()[0] or 0) / 100_000
+    rows = counted.where(F.col("n") >= least).collect()
     seen = {r["tag"]: (r["inside"] + 1, r["n"] - r["inside"] + 1) for r in rows}
     inside, outside = (sum(v[i] for v in seen.values()) or 1 for i in (0, 1))
     return {

@@ -35,6 +35,7 @@ KINDS = ("assign", "access", "hex", "random")
 LENGTH_BANDS = (32, 48, 80)
 SPANS = "array<struct<start:int,kind:int,stop:int,value:string>>"
 BINS_PER_DECADE = 10
+PART = 200
 
 # Share of equal pairs among the letters of ordinary text, and of changes between
 # lower case, upper case and digits in names made of words.
@@ -70,9 +71,32 @@ def pattern_spans(text: Column, pattern: str, kind: int, value_group: int = 0) -
             F.when(x["match"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"),
         )
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    spans = F.aggregate(found, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
+    def follow(state: Column, part: Column) -> Column:
+        """The next part's spans, moved by the length of all parts before it."""
+        return F.struct(
+            (state["at"] + part["at"]).alias("at"),
+            F.concat(state["parts"], F.array(F.struct(state["at"].alias("by"), part["spans"].alias("spans")))).alias("parts"),
+        )
+
+    def moved(part: Column) -> Column:
+        return F.transform(
+            part["spans"],
+            lambda s: F.struct(
+                (s["start"] + part["by"]).alias("start"), s["kind"], (s["stop"] + part["by"]).alias("stop"), s["value"]
+            ),
+        )
+
+    # Growing an array costs its length each time, so matches are added up in parts.
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    parts = let(
+        found,
+        lambda all_: F.transform(
+            F.sequence(F.lit(1), F.size(all_), F.lit(PART)), lambda at: F.aggregate(F.slice(all_, at, F.lit(PART)), none, step)
+        ),
+    )
+    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<by:int,spans:{SPANS}>>").alias("parts"))
+    spans = F.flatten(F.transform(F.aggregate(parts, first, follow, lambda state: state["parts"]), moved))
+    return F.when(text.rlike(pattern), spans.cast(SPANS)).otherwise(F.array().cast(SPANS))
 
 
 def base_spans(text: Column) -> Column:

@@ -34,6 +34,8 @@ UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 NONE = np.float32(-np.inf)
 KEPT_UNITS = 500_000
+# Longer runs without a space are cut where no piece can lie across.
+LONG_UNIT = 16
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(_BASE)
@@ -79,6 +81,12 @@ class HashLookup:
         return found
 
 
+def neighbour_codes(text: str) -> np.ndarray:
+    """One number for every two characters that stand side by side."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
+    return codes[:-1] << 21 | codes[1:]
+
+
 @dataclass
 class PieceModel:
     """Vocabulary of a SentencePiece model, laid out for batched search."""
@@ -92,6 +100,7 @@ class PieceModel:
     dummy_prefix: bool
     by_hash: HashLookup = field(init=False)
     longest: int = field(init=False)
+    neighbours: np.ndarray = field(init=False)
     by_pair: HashLookup = field(init=False)
     merge_scores: np.ndarray = field(init=False)
     first: np.ndarray = field(init=False)
@@ -128,13 +137,15 @@ class PieceModel:
             raise ValueError("pieces that run over a word's end are not supported")
         if self.kind == BPE:
             ids = self._merge_histories(ids)
-        hashes, numbers = [], []
+        hashes, numbers, neighbours = [], [], []
         for size in {len(p) for p in ids}:
             same = [p for p in ids if len(p) == size]
+            neighbours.append(neighbour_codes("".join(same)).reshape(-1)[np.arange(1, size * len(same)) % size > 0])
             hashes.append(running_hashes(code_points(same))[:, -1])
             numbers += [ids[p] for p in same]
         self.by_hash = HashLookup(np.concatenate(hashes), np.array(numbers, dtype=np.int64), -1)
         self.longest = max(map(len, ids))
+        self.neighbours = np.unique(np.concatenate(neighbours))
 
     def _merge_histories(self, ids: dict[str, int]) -> dict[str, int]:
         """How each piece comes about: the score of every merge and the outer parts after it.
@@ -274,6 +285,15 @@ class PieceModel:
     def _spelled(self, character: str) -> list[int]:
         return [self.byte_ids[b] for b in character.encode("utf-8", "replace")] if self.byte_ids else [self.unknown]
 
+    def cut(self, unit: str) -> list[str]:
+        """Parts of a long unit that can be encoded alone: no piece holds the two characters at a cut."""
+        pairs = neighbour_codes(unit)
+        if not len(self.neighbours):
+            return list(unit)
+        place = np.minimum(np.searchsorted(self.neighbours, pairs), len(self.neighbours) - 1)
+        cuts = [0, *(np.flatnonzero(self.neighbours[place] != pairs) + 1).tolist(), len(unit)]
+        return [unit[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Piece ids of distinct words as packed int32, searched in groups of equal length."""
         by_size: dict[int, list[str]] = {}
@@ -291,6 +311,9 @@ class PieceModel:
         """Piece ids of each text.  ``known`` keeps up to ``KEPT_UNITS`` words between calls."""
         prefix = SPACE if self.dummy_prefix else ""
         units = [UNIT.findall(prefix + t.replace(" ", SPACE)) if t else [] for t in texts]
+        for i, text in enumerate(units):
+            if text and max(map(len, text)) > LONG_UNIT:
+                units[i] = [part for unit in text for part in (self.cut(unit) if len(unit) > LONG_UNIT else (unit,))]
         new = self.encode_words(set().union(*units).difference(known))
         known.update(new)
         found = [np.frombuffer(b"".join(map(known.__getitem__, text)), dtype=np.int32) for text in units]
