@@ -1,11 +1,14 @@
 """Main text of web pages by maximum-scoring subsequence.
 
 A page is read as a sequence of words and tags.  Words score positive and tags negative,
-and the contiguous stretch with the largest sum is the article.  How negative a tag is
-gets learnt from pages that mark their article themselves (an ``article`` or ``main``
-element): tags that are common outside it cost more.  Words in menus and forms score
-nothing unless an article lies in them.  Words in regions with a class name such as
-sidebar or comments score less, unless the region holds an article or nearly all text.
+and the contiguous stretch with the largest sum is the article.  What stands beside
+articles is learnt from pages that mark theirs (an ``article`` or ``main`` element): the
+more of the words in elements of a name or class lie outside articles, the more each word
+and tag in such an element costs.
+
+Well-known names help where nothing was learnt, and inside the stretch.  Menus and forms
+count for nothing unless an article lies in them.  Words in regions with a class name such
+as sidebar or comments score less, unless the region holds an article or nearly all text.
 """
 
 from __future__ import annotations
@@ -56,19 +59,29 @@ SIBLINGS = {
     "tr": (("tr",), {"table"}),
 }
 WORD = 1.0
-DEFAULT_TAG = -0.5
+TAG = -0.25
+# So many words inside and outside articles are taken for granted of every label.
+PRIOR_WORDS = 10.0
 
 
 class Region:
-    """An element that may surround the article or stand beside it, by its own name or its class name."""
+    """An element with the words that stand in it.
 
-    def __init__(self, above: Region | None, aside: bool, in_article: bool) -> None:
-        self.above, self.aside, self.in_article = above, aside, in_article
-        self.words, self.has_article, self.weight = 0, False, 1.0
+    ``labels`` are its class, id and role names, or its element name if it has none.
+    ``aside`` and ``named_aside`` tell whether its element name or one of the others is
+    known for holding no article text.
+    """
+
+    def __init__(
+        self, above: Region | None, labels: list[str], aside: bool = False, named_aside: bool = False, in_article: bool = False
+    ) -> None:
+        self.above, self.labels, self.aside, self.named_aside, self.in_article = above, labels, aside, named_aside, in_article
+        self.words, self.has_article, self.weight, self.penalty = 0, False, 1.0, 0.0
 
 
-def names_aside(attributes: str) -> bool:
-    return any(ASIDE_NAME.search("".join(m)) for m in NAMES.findall(attributes))
+def given_names(attributes: str) -> list[str]:
+    """Values of an element's class, id and role."""
+    return ["".join(m) for m in NAMES.findall(attributes)] if "=" in attributes else []
 
 
 def weigh(regions: list[Region]) -> None:
@@ -81,21 +94,24 @@ def weigh(regions: list[Region]) -> None:
     """
     page = regions[0]
     for region in regions[1:]:
-        if not region.has_article and (region.aside or page.has_article and not region.in_article):
+        if not region.has_article and (region.aside or region.named_aside and page.has_article and not region.in_article):
             region.weight = 0.0
         region.weight = min(region.weight, region.above.weight)
     for region in reversed(regions[1:]):
         if region.weight:
             region.above.words += region.words
     for region in regions[1:]:
-        if region.weight and not region.has_article:
+        if region.weight and region.named_aside and not region.has_article:
             region.weight = max(0.0, 3 * region.words / max(page.words, 1) - 2)
         region.weight = min(region.weight, region.above.weight)
 
 
-def tokens(page: str) -> Iterator[tuple[str, str, float]]:
-    """(kind, value, weight) of a page's parts outside asides: text, or the open or close tag of an element."""
-    at, regions = 0, [Region(None, False, False)]
+def parse(page: str) -> tuple[list[tuple[str, str, Region]], list[Region]]:
+    """A page's parts as (kind, value, region), and its regions from the outermost on.
+
+    A part is a text, or the open or close tag of an element.
+    """
+    at, regions = 0, [Region(None, [])]
     found_parts: list[tuple[str, str, Region]] = []
     # open elements with the region they lie in or make, and how many of each name there are
     stack: list[tuple[str, Region]] = [("", regions[0])]
@@ -144,110 +160,129 @@ def tokens(page: str) -> Iterator[tuple[str, str, float]]:
                 close(sibling, parents=parents)
             region = stack[-1][1]
             if name not in EMPTY:
-                aside = names_aside(found["rest"])
-                if name in ARTICLE and not aside:
+                names = given_names(found["rest"])
+                named_aside = any(map(ASIDE_NAME.search, names))
+                if name not in INLINE or named_aside:
+                    region = Region(
+                        region,
+                        sorted({"." + word for value in names for word in value.lower().split()}) or [name],
+                        name in ASIDE,
+                        named_aside and name not in ARTICLE | {"body", "html"},
+                        opened["article"] + opened["main"] > 0,
+                    )
+                    regions.append(region)
+                if name in ARTICLE and not named_aside:
                     above = region
                     while above and not above.has_article:
                         above.has_article, above = True, above.above
-                elif name in ASIDE or aside and name not in ARTICLE | {"body", "html"}:
-                    region = Region(region, name in ASIDE, opened["article"] + opened["main"] > 0)
-                    regions.append(region)
                 stack.append((name, region))
                 opened[name] += 1
             found_parts.append(("open", name, region))
     add_text(page[at:])
-    weigh(regions)
-    for kind, value, region in found_parts:
-        if region.weight:
-            yield kind, value, region.weight
+    return found_parts, regions
 
 
-def tag_places(page: str) -> Counter:
-    """How often each tag stands inside and outside the article of a page that marks it; else nothing."""
-    counts, depth, marked = Counter(), 0, False
-    for kind, value, _ in tokens(page):
-        if kind == "text":
-            counts["", depth > 0] += len(value.split())
-        elif value in ARTICLE:
-            marked = True
-            depth = max(0, depth + (1 if kind == "open" else -1))
-        else:
-            counts[value, depth > 0] += 1
-    return counts if marked else Counter()
+def label_places(page: str) -> Counter:
+    """Words in elements of each label, inside and outside the article of a page that marks it; else nothing.
+
+    Outside, only the outermost element without the article counts: the items of a menu
+    say nothing about items elsewhere.
+    """
+    _, regions = parse(page)
+    counts = Counter()
+    if not regions[0].has_article:
+        return counts
+    for region in reversed(regions[1:]):
+        region.above.words += region.words
+    for region in regions[1:]:
+        inside = region.in_article or region.has_article
+        if inside or region.above.has_article:
+            for label in region.labels:
+                counts[label, inside] += region.words
+    return counts
 
 
 def learn_tag_weights(pages: DataFrame) -> dict[str, float]:
-    """Negative score of each tag, from all pages that mark their article.
+    """What an element of each label costs the words and tags in it, from all pages that mark their article.
 
-    Tags that make up less than a hundred-thousandth of all words and tags, such as
-    misspelt ones, keep the usual score; so at most that many weights are kept.
+    It is the logarithm of the words inside articles to those outside, and never positive.
+    Labels with less than a hundred-thousandth of all words outside articles cost nothing,
+    so at most that many weights are kept.
     """
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = Counter()
         for batch in batches:
             for page in batch["html"]:
-                total.update(tag_places(page or ""))
-        yield pd.DataFrame([(t, i, n) for (t, i), n in total.items()], columns=["tag", "inside", "n"])
+                total.update(label_places(page or ""))
+        yield pd.DataFrame([(t, i, n) for (t, i), n in total.items()], columns=["label", "inside", "n"])
 
     shared_root(pages.sparkSession)
+    words = lambda inside: F.coalesce(F.sum(F.when(F.col("inside") == inside, F.col("n"))), F.lit(0))
     counted = (
         pages.select("html")
-        .mapInPandas(count, "tag string, inside boolean, n long")
-        .groupBy("tag")
-        .agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n"))
+        .mapInPandas(count, "label string, inside boolean, n long")
+        .groupBy("label")
+        .agg(words(True).alias("inside"), words(False).alias("outside"))
         .checkpoint()
     )
-    least = (counted.agg(F.sum("n")).first()[0] or 0) / 100_000
-    rows = counted.where(F.col("n") >= least).collect()
-    seen = {r["tag"]: (r["inside"] + 1, r["n"] - r["inside"] + 1) for r in rows}
-    inside, outside = (sum(v[i] for v in seen.values()) or 1 for i in (0, 1))
-    return {
-        tag: max(-6.0, min(-0.05, DEFAULT_TAG + log(a / inside) - log(b / outside)))
-        for tag, (a, b) in seen.items()
-        if tag
-    }
+    least = (counted.agg(F.sum("outside")).first()[0] or 0) / 100_000
+    rows = counted.where((F.col("outside") > F.col("inside")) & (F.col("outside") >= least)).collect()
+    return {r["label"]: log((r["inside"] + PRIOR_WORDS) / (r["outside"] + PRIOR_WORDS)) for r in rows}
+
+
+def best_stretch(scores: list[float], gaps: list[float]) -> tuple[int, int]:
+    """First and last + 1 of the neighbouring blocks with the largest sum; ``gaps[i]`` counts if block i - 1 is in it too."""
+    best, best_range = 0.0, (0, 0)
+    total, start = 0.0, 0
+    for i, score in enumerate(scores):
+        joined = total + gaps[i]
+        if i == start or joined < 0:
+            joined, start = 0.0, i
+        total = joined + score
+        if total > best:
+            best, best_range = total, (start, i + 1)
+    return best_range
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Text of the best-scoring stretch: its blocks in page order, parted by an empty line."""
+    parts, regions = parse(page or "")
+    weigh(regions)
+    for region in regions[1:]:
+        region.penalty = min(region.above.penalty, sum(weights.get(label, 0.0) for label in region.labels) / len(region.labels))
+
     blocks: list[str] = []
     scores: list[float] = []
     gaps: list[float] = [0.0]
     current: list[str] = []
-    lowest = 1.0
+    lowest = WORD
 
     def close_block() -> None:
         nonlocal lowest
         text = " ".join(unescape("".join(current)).split())
         if text:
             blocks.append(text)
-            scores.append(WORD * lowest * len(text.split()))
+            scores.append(lowest * len(text.split()))
             gaps.append(0.0)
         current.clear()
-        lowest = 1.0
+        lowest = WORD
 
-    for kind, value, weight in tokens(page or ""):
+    for kind, value, region in parts:
+        if not region.weight:
+            continue
         if kind == "text":
             current.append(value)
-            lowest = min(lowest, weight)
+            if not value.isspace():
+                lowest = min(lowest, WORD * region.weight + region.penalty)
             continue
         if value == "br":
             current.append(" ")
         if value not in INLINE:
             close_block()
-        gaps[-1] += weights.get(value, DEFAULT_TAG)
+        gaps[-1] += TAG + region.penalty
     close_block()
-
-    best, best_range = 0.0, (0, 0)
-    total, start = 0.0, 0
-    for i, score in enumerate(scores):
-        if total + (gaps[i] if i > start else 0.0) <= 0:
-            total, start = 0.0, i
-        total += score + (gaps[i] if i > start else 0.0)
-        if total > best:
-            best, best_range = total, (start, i + 1)
-    return "\n\n".join(blocks[slice(*best_range)])
+    return "\n\n".join(blocks[slice(*best_stretch(scores, gaps))])
 
 
 def extract_text(html: Column, weights: dict[str, float]) -> Column:
