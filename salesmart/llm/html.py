@@ -1,10 +1,10 @@
 """Main text of web pages by maximum-scoring subsequence.
 
-A page is read as a sequence of words and tags.  Words score positive and tags negative,
-and the contiguous stretch with the largest sum is the article.  What stands beside
-articles is learnt from pages that mark theirs (an ``article`` or ``main`` element): the
-more of the words in elements of a name or class lie outside articles, the more each word
-and tag in such an element costs.
+A page is read as a sequence of words and tags.  Words score positive, tags that part
+blocks of text negative, and the contiguous stretch with the largest sum is the article.
+What stands beside articles is learnt from pages that mark theirs (an ``article`` or
+``main`` element): the more of the words in elements of a name or class lie outside
+articles, the more each word and tag in such an element costs.
 
 Well-known names help where nothing was learnt, and inside the stretch.  Menus and forms
 count for nothing unless an article lies in them.  Words in regions with a class name such
@@ -232,7 +232,10 @@ def learn_tag_weights(pages: DataFrame) -> dict[str, float]:
 
 
 def best_stretch(scores: list[float], gaps: list[float]) -> tuple[int, int]:
-    """First and last + 1 of the neighbouring blocks with the largest sum; ``gaps[i]`` counts if block i - 1 is in it too."""
+    """First and last + 1 of the neighbouring blocks with the largest sum; of equal sums, one that ends last.
+
+    ``gaps[i]`` counts if block i - 1 is in it too.
+    """
     best, best_range = 0.0, (0, 0)
     total, start = 0.0, 0
     for i, score in enumerate(scores):
@@ -240,7 +243,7 @@ def best_stretch(scores: list[float], gaps: list[float]) -> tuple[int, int]:
         if i == start or joined < 0:
             joined, start = 0.0, i
         total = joined + score
-        if total > best:
+        if total >= best and total > 0:
             best, best_range = total, (start, i + 1)
     return best_range
 
@@ -280,7 +283,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
             current.append(" ")
         if value not in INLINE:
             close_block()
-        gaps[-1] += TAG + region.penalty
+            gaps[-1] += TAG + region.penalty
     close_block()
     return "\n\n".join(blocks[slice(*best_stretch(scores, gaps))])
 
