@@ -25,6 +25,7 @@ from salesmart.plans import (
     integrity,
     maintenance,
     marts,
+    persons,
     publish,
     recommendations,
     refresh,
@@ -32,14 +33,15 @@ from salesmart.plans import (
     retention,
     snowflake,
     staging,
+    versions,
 )
 from salesmart.plans.snowflake import Snowflake, lookup_table
 from salesmart.plans.star import Star
-from salesmart.schema import LATEST_ORDER, LOOKUP_COLUMNS
+from salesmart.schema import CUSTOMERS, LATEST_ORDER, LOOKUP_COLUMNS
 from salesmart.sources.jdbc import JdbcTarget
 from salesmart.sources.tables import read_raw_sales, read_table, table_path
 from salesmart.streaming.sales_stream import SalesStream, watched_path
-from salesmart.workspace import TableStore, Version, input_fingerprint, job_root, source_key, write_counted
+from salesmart.workspace import TableStore, Version, input_fingerprint, job_root, source_key
 
 log = logging.getLogger(__name__)
 
@@ -58,14 +60,20 @@ def load_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(staging.dedup_physical(raw), attribute_rows=raw)
 
 
+def _stored(spark: SparkSession, job: str, name: str, table: DataFrame) -> DataFrame:
+    """Publish a table as a new version of its own and return it as stored."""
+    version = TableStore(spark, job_root(spark, job)).begin()
+    version.write(name, table)
+    version.publish()
+    return version.read(name)
+
+
 # ---------------------------------------------------------------- staging
 
 
 def staging_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staging table (one row per physical row) and return it as stored."""
-    path = f"{job_root(spark, 'staging')}/pet_sales_staging"
-    write_counted(load_staging(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return _stored(spark, "staging", "pet_sales_staging", load_staging(spark, data_dir))
 
 
 def staging_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +130,7 @@ def star_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rejected rows beside the star and return them as stored."""
-    path = f"{job_root(spark, 'star_rejects')}/star_rejected_sales"
-    write_counted(load_star(spark, data_dir).rejected, path)
-    return spark.read.parquet(path)
+    return _stored(spark, "star_rejects", "star_rejected_sales", load_star(spark, data_dir).rejected)
 
 
 # ---------------------------------------------------------------- reports
@@ -241,6 +247,11 @@ def report_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.seasonality(load_star(spark, data_dir))
 
 
+def report_late_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of each month by how many months late its sales were loaded."""
+    return reports.late_revenue(load_star(spark, data_dir))
+
+
 # ---------------------------------------------------------------- marts
 
 
@@ -283,11 +294,13 @@ def load_snowflake(spark: SparkSession, data_dir: str) -> Snowflake:
 def snow_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each lookup as its own table d_<column>, and return them as one long table."""
     lookups = load_snowflake(spark, data_dir).lookups
-    root = job_root(spark, "snow_lookups")
-    for column in LOOKUP_COLUMNS:
-        write_counted(lookup_table(lookups, column), f"{root}/d_{column}")
+    version = TableStore(spark, job_root(spark, "snow_lookups")).begin()
+    version.write("_lookups", lookups)
+    lookups = version.read("_lookups")
+    version.write_all({f"d_{c}": lookup_table(lookups, c) for c in LOOKUP_COLUMNS})
+    version.publish()
     stored = [
-        spark.read.parquet(f"{root}/d_{c}").select(
+        version.read(f"d_{c}").select(
             F.lit(c).alias("lookup_name"), "value", "value_id"
         )
         for c in LOOKUP_COLUMNS
@@ -454,6 +467,31 @@ def star_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return version.read_own("star_sales")
 
 
+def marts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build star and marts of rows loaded before the cut-off, then bring both up to date; report each mart's changes."""
+    raw = read_raw_sales(spark, data_dir)
+    store = TableStore(spark, job_root(spark, "marts_incremental"))
+    star = maintenance.create_star(raw.where(F.col("loaded_at") < F.lit(INCREMENT_CUTOFF)), store)
+    return maintenance.refresh_marts(maintenance.create_marts(star), raw, INCREMENT_CUTOFF)[1]
+
+
+def star_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a star that keeps every version of each entity; return the facts with the versions they were made under."""
+    version = TableStore(spark, job_root(spark, "star_history")).begin()
+    versions.write_history_star(read_raw_sales(spark, data_dir), version)
+    version.publish()
+    return version.read("sales")
+
+
+def star_merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a star with one customer per person instead of one per id; return the persons with their sales."""
+    version = TableStore(spark, job_root(spark, "star_persons")).begin()
+    persons.write_person_star(read_raw_sales(spark, data_dir), version)
+    version.publish()
+    columns = ["customer_id", "merged_ids", *(out for out, _ in CUSTOMERS.attributes), "sales_count", "units", "revenue"]
+    return version.read("person_totals").select(*columns)
+
+
 def star_withdraw_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star, then take the file with the newest sale out of it; report each table's changes."""
     store = TableStore(spark, job_root(spark, "star_withdrawal"))
@@ -522,11 +560,17 @@ def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Build and publish the star and the marts, then read the marts back."""
-    star_store = TableStore(spark, job_root(spark, "star"))
-    star_version = builds.build_star(read_raw_sales(spark, data_dir), star_store)
-    mart_version = builds.build_marts(builds.read_star(star_version), TableStore(spark, job_root(spark, "marts")))
-    return {name: mart_version.read(name) for name in marts.MART_KEYS}
+    """The marts of ``data_dir`` as stored tables, built once while the raw files are unchanged."""
+    raw = read_raw_sales(spark, data_dir)
+    source = f"{source_key(data_dir)}:{input_fingerprint(raw)}"
+    store = TableStore(spark, job_root(spark, "export_marts"))
+    version = store.find(source)
+    if version is None:
+        version = store.begin(source)
+        builds.write_star(Star(builds.stage_raw(raw, version)), version)
+        builds.write_marts(builds.read_star(version), version)
+        version.publish()
+    return {name: version.read(name) for name in marts.MART_KEYS}
 
 
 def _export_store(spark: SparkSession, folder: str) -> TableStore:

@@ -9,6 +9,8 @@ the Spark jobs use a map-side combined ``max`` over structs, and ids use
 
 from __future__ import annotations
 
+from salesmart.schema import DIMENSIONS, DimensionSpec
+
 LATEST = "ORDER BY sale_date DESC NULLS LAST, loaded_at DESC, source_file DESC, source_line DESC"
 
 STAGING_CTE = """staging AS (
@@ -535,8 +537,7 @@ SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score
 FROM scored
 """)
 
-CUSTOMER_IDENTITY_GROUPS_SQL = f"""WITH RECURSIVE {STAGING_CTE},
-links AS (
+IDENTITY_CTES = """links AS (
   SELECT DISTINCT sale_customer_id AS c, customer_email AS e FROM staging
   WHERE sale_customer_id IS NOT NULL AND customer_email IS NOT NULL
 ),
@@ -546,10 +547,30 @@ reach(a, b) AS (
   UNION
   SELECT r.a, j.b FROM reach r JOIN adjacent j ON j.a = r.b
 ),
-grouped AS (SELECT a AS customer_id, min(b) AS group_id FROM reach GROUP BY a)
+grouped AS (SELECT a AS customer_id, min(b) AS group_id FROM reach GROUP BY a)"""
+
+CUSTOMER_IDENTITY_GROUPS_SQL = f"""WITH RECURSIVE {STAGING_CTE},
+{IDENTITY_CTES}
 SELECT customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM grouped
 """
 
+STAR_MERGE_CUSTOMERS_SQL = f"""WITH RECURSIVE {STAR_CTES},
+{IDENTITY_CTES},
+sizes AS (SELECT group_id, count(*) AS merged_ids FROM grouped GROUP BY group_id),
+newest AS (
+  SELECT g.group_id, s.* FROM staging s JOIN grouped g ON g.customer_id = s.sale_customer_id
+  QUALIFY row_number() OVER (PARTITION BY g.group_id {LATEST}) = 1
+),
+sold AS (
+  SELECT g.group_id, {TOTALS} FROM star_sales s JOIN grouped g ON g.customer_id = s.sale_customer_id GROUP BY g.group_id
+)
+SELECT group_id AS customer_id, merged_ids, customer_first_name AS first_name, customer_last_name AS last_name,
+       customer_age AS age, customer_email AS email, customer_country AS country, customer_postal_code AS postal_code,
+       customer_pet_type AS pet_type, customer_pet_breed AS pet_breed, pet_category,
+       COALESCE(sales_count, 0) AS sales_count, COALESCE(units, 0) AS units, COALESCE(revenue, 0) AS revenue
+FROM newest JOIN sizes USING (group_id) LEFT JOIN sold USING (group_id)
+"""
+
 
 # Staging rows more than 30 days late: sale date to load date, in days.
 STREAM_LATE_ROWS_SQL = f"""WITH {STAGING_CTE}
@@ -652,6 +673,48 @@ FROM marked""")
 
 
 # Every job with a DuckDB statement of its result, by job name.
+REPORT_LATE_REVENUE_SQL = with_star(
+    """, loaded AS (
+  SELECT CAST(year(sale_date) AS INT) AS year, CAST(month(sale_date) AS INT) AS month,
+         CAST(datediff('month', sale_date, CAST(loaded_at AS DATE)) AS INT) AS months_late,
+         count(*) AS sales_count, COALESCE(sum(CAST(sale_total_price AS DOUBLE)), 0) AS revenue
+  FROM facts GROUP BY ALL
+)
+SELECT l.*, s.so_far AS revenue_so_far, s.so_far / nullif(s.whole, 0) AS completeness
+FROM loaded l, LATERAL (
+  SELECT sum(revenue) AS whole, sum(revenue) FILTER (WHERE m.months_late <= l.months_late) AS so_far
+  FROM loaded m WHERE m.year = l.year AND m.month = l.month
+) s"""
+)
+
+
+def row_versions_sql(name: str, spec: DimensionSpec) -> str:
+    """The version of one entity that each staging row belongs to; running counts start none."""
+    columns = ", ".join(source for _, source in spec.attributes if source not in ("product_quantity", "product_reviews"))
+    order = f"PARTITION BY {spec.key} ORDER BY sale_date, loaded_at, source_file, source_line"
+    return f"""{name}_rows AS (
+  SELECT source_file, source_line, CAST(sum(starts) OVER ({order}) AS INT) AS {name}_version
+  FROM (
+    SELECT *, CAST(row_number() OVER ({order}) = 1
+                   OR row({columns}) IS DISTINCT FROM lag(row({columns})) OVER ({order}) AS INT) AS starts
+    FROM staging WHERE {spec.key} IS NOT NULL AND sale_date IS NOT NULL
+  )
+)"""
+
+
+STAR_HISTORY_BUILD_SQL = with_star(
+    ", "
+    + ",\n".join(row_versions_sql(spec.name.removeprefix("star_").removesuffix("s"), spec) for spec in DIMENSIONS)
+    + """
+SELECT CAST(row_number() OVER (ORDER BY loaded_at, source_file, source_line) AS BIGINT) AS sale_id, sale_date_id,
+       sale_customer_id, customer_version, sale_store_id, store_version, sale_supplier_id, supplier_version,
+       sale_seller_id, seller_version, sale_product_id, product_version, sale_quantity, sale_total_price
+FROM facts
+JOIN customer_rows USING (source_file, source_line) JOIN store_rows USING (source_file, source_line)
+JOIN supplier_rows USING (source_file, source_line) JOIN seller_rows USING (source_file, source_line)
+JOIN product_rows USING (source_file, source_line)"""
+)
+
 DUCKDB_SQL: dict[str, str] = {
     "staging_dedup": STAGING_DEDUP_SQL,
     "staging_file_counts": STAGING_FILE_COUNTS_SQL,
@@ -690,6 +753,9 @@ DUCKDB_SQL: dict[str, str] = {
     "report_stock_outlook": REPORT_STOCK_OUTLOOK_SQL,
     "report_revenue_drivers": REPORT_REVENUE_DRIVERS_SQL,
     "report_seasonality": REPORT_SEASONALITY_SQL,
+    "report_late_revenue": REPORT_LATE_REVENUE_SQL,
+    "star_merge_customers": STAR_MERGE_CUSTOMERS_SQL,
+    "star_history_build": STAR_HISTORY_BUILD_SQL,
     "snow_shared_countries": SNOW_SHARED_COUNTRIES_SQL,
     "customer_data_retention": CUSTOMER_DATA_RETENTION_SQL,
     "latest_tie_customers": LATEST_TIE_CUSTOMERS_SQL,

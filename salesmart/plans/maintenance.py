@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import with_date_parts
+from salesmart.operators.integrity import union_all
 from salesmart.operators.keys import append_ids, dense_ids
 from salesmart.operators.latest import differs, latest_per_key
-from salesmart.plans.builds import STAR_TABLES, stage_raw, write_star
+from salesmart.plans.builds import STAR_TABLES, stage_raw, write_marts, write_star
+from salesmart.plans.marts import MART_KEYS
 from salesmart.plans.staging import dedup_physical
 from salesmart.plans.star import Star, StoredStar
 from salesmart.schema import (
@@ -171,6 +173,66 @@ def withdraw_file(current: Version, source_file: str) -> tuple[Version, DataFram
     return version, spark.createDataFrame(report, REPORT)
 
 
+def create_marts(current: Version) -> Version:
+    """Publish a version with the stored star as it is and its six marts."""
+    version = current.store.begin(current.source)
+    for name in current.order:
+        version.keep(name, current)
+    for spec in DIMENSIONS:
+        version.keep(latest_name(spec), current)
+    for name in ("_staging", "_sale_rows"):
+        version.keep(name, current)
+    write_marts(read_star(version), version)
+    version.publish()
+    return version
+
+
+def refresh_marts(current: Version, raw: DataFrame, since: dt.datetime) -> tuple[Version, DataFrame]:
+    """Append rows loaded at or after ``since`` to the stored star, renew its marts, and report their changes.
+
+    The marts are computed from stored tables: ranks and group totals can change for
+    entities without new sales.  Star and marts are published together.  Without new rows
+    the current version is returned, and the report shows no change.
+    """
+    version = append_rows(current, raw, since)
+    if version is not current:
+        write_marts(read_star(version), version)
+        version.publish()
+    reports = [mart_changes(current.read(name), version.read(name), name) for name in MART_KEYS]
+    return version, union_all(reports)
+
+
+def mart_changes(before: DataFrame, after: DataFrame, name: str, tolerance: float = 1e-9) -> DataFrame:
+    """One row that counts a mart's rows before and after, those added and those changed, and the revenue added.
+
+    Doubles count as equal within the relative ``tolerance``, NULL as equal to NULL.
+    """
+    keys = MART_KEYS[name]
+    doubles = {field for field, kind in before.dtypes if kind == "double"}
+    old, new = (df.withColumn("_here", F.lit(True)).alias(side) for df, side in ((before, "b"), (after, "a")))
+    in_both = F.col("b._here") & F.col("a._here")
+    changed = F.lit(False)
+    for field in before.columns:
+        b, a = F.col(f"b.{field}"), F.col(f"a.{field}")
+        same = b.eqNullSafe(a)
+        if field in doubles:
+            same = same | F.coalesce(F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
+        changed = changed | ~same
+    met = old.join(new, [F.col(f"b.{k}") == F.col(f"a.{k}") for k in keys], "full_outer")
+    added = F.lit(None).cast("double")
+    if "revenue" in before.columns:
+        total = lambda side: F.coalesce(F.sum(f"{side}.revenue"), F.lit(0.0))
+        added = total("a") - total("b")
+    return met.agg(
+        F.lit(name).alias("table_name"),
+        F.count("b._here").alias("rows_before"),
+        F.count_if(F.col("b._here").isNull()).alias("rows_added"),
+        F.count_if(F.coalesce(in_both, F.lit(False)) & changed).alias("rows_changed"),
+        F.count("a._here").alias("rows_after"),
+        added.alias("revenue_added"),
+    )
+
+
 def changed_rows(before: DataFrame, after: DataFrame, key: str) -> int:
     """How many keys of both tables have a column that differs, NULL being equal to NULL."""
     others = [c for c in before.columns if c != key]

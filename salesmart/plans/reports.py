@@ -495,3 +495,22 @@ def seasonality(star: Star) -> DataFrame:
     return averages.select(
         "product_category", "month", "years", "avg_revenue", ratio(F.col("avg_revenue"), usual).alias("seasonal_index")
     )
+
+
+def late_revenue(star: Star) -> DataFrame:
+    """How complete each month's revenue was when first reported, by how many months late sales were loaded.
+
+    Reads when each staging row was loaded, so ``star`` must be planned over staging rows.
+    """
+    month_number = lambda day: F.year(day) * 12 + F.month(day)
+    loaded = star.accepted.groupBy(
+        F.year("sale_date").alias("year"),
+        F.month("sale_date").alias("month"),
+        (month_number("loaded_at") - month_number("sale_date")).alias("months_late"),
+    ).agg(F.count(F.lit(1)).alias("sales_count"), revenue())
+    # a month has one row per month of loading, so windows over it stay small
+    of_month = Window.partitionBy("year", "month")
+    so_far = F.sum("revenue").over(of_month.orderBy("months_late"))
+    return loaded.withColumn("revenue_so_far", so_far).withColumn(
+        "completeness", ratio("revenue_so_far", F.sum("revenue").over(of_month))
+    )

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.plans import maintenance
+from salesmart.plans import maintenance, marts
 from salesmart.plans.staging import dedup_physical
 from salesmart.plans.star import Star
 from salesmart.schema import DIMENSIONS
@@ -102,3 +102,36 @@ def test_appending_after_a_withdrawal(spark, raw, tmp_path):
     second, _ = maintenance.withdraw_file(first, file)
     third = maintenance.append_rows(second, raw.where(F.col("source_file") == file), dt.datetime(1970, 1, 1))
     assert entities(maintenance.read_star(third)) == entities(Star(dedup_physical(raw)))
+
+
+def keyed(rows, name) -> dict[tuple, tuple]:
+    """A mart's rows by key, with the names of stores and suppliers for their ids and doubles rounded."""
+    keys = {"mart_stores": ("store_name",), "mart_suppliers": ("supplier_name",)}.get(name, marts.MART_KEYS[name])
+    rest = [c for c in rows.columns if c not in ("store_id", "supplier_id")]
+    tidy = lambda v: float(f"{v:.8g}") if isinstance(v, float) else v
+    return {tuple(r[k] for k in keys): tuple(tidy(r[c]) for c in rest) for r in rows.collect()}
+
+
+def test_refreshed_marts_equal_marts_of_a_rebuilt_star(spark, raw, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    first = maintenance.create_marts(maintenance.create_star(raw.where(F.col("loaded_at") < F.lit(CUTOFF)), store))
+    second, report = maintenance.refresh_marts(first, raw, CUTOFF)
+    rebuilt = Star(dedup_physical(raw))
+    found = {r.table_name: r for r in report.collect()}
+    assert set(found) == set(marts.MARTS)
+    latest = store.latest()
+    assert latest.path == second.path
+    sold = lambda version: sum(r.sale_total_price or 0.0 for r in version.read("star_sales").collect())
+    for name, r in found.items():
+        before, after = keyed(first.read(name), name), keyed(latest.read(name), name)
+        assert after == keyed(marts.MARTS[name](rebuilt), name)
+        assert (r.rows_before, r.rows_after, r.rows_added) == (len(before), len(after), len(after.keys() - before.keys()))
+        assert r.rows_changed == sum(after[k] != before[k] for k in before)
+        if name == "mart_quality":
+            assert r.revenue_added is None
+        else:
+            assert r.revenue_added == pytest.approx(sold(latest) - sold(first))
+
+    third, again = maintenance.refresh_marts(latest, raw, CUTOFF)
+    assert third is latest
+    assert all(r.rows_added == r.rows_changed == 0 and not r.revenue_added for r in again.collect())
