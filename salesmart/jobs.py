@@ -30,6 +30,7 @@ from salesmart.plans import (
     recommendations,
     refresh,
     reports,
+    repurchase,
     retention,
     snowflake,
     staging,
@@ -552,6 +553,24 @@ def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return version.read("recommendations")
 
 
+def customer_repurchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of buying again within 90 days, stored beside the figures of a test on the last 90."""
+    daily = load_star(spark, data_dir).accepted.groupBy(F.col("sale_customer_id").alias("customer_id"), "sale_date").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    version = TableStore(spark, job_root(spark, "repurchase")).begin()
+    version.write("_daily", daily)
+    daily = version.read("_daily")
+    today = daily.agg(F.max("sale_date")).first()[0]
+    if today is None:
+        return spark.createDataFrame([], "customer_id bigint, probability double")
+    version.write("forecast", repurchase.forecast(daily, today)[0].select("customer_id", "probability"))
+    version.write("quality", repurchase.forecast_quality(daily, today))
+    version.publish()
+    log.info("repurchase forecast: %s", version.read("quality").first())
+    return version.read("forecast")
+
+
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.revenue_forecast(analytics.monthly_revenue(load_star(spark, data_dir)))
 
