@@ -9,7 +9,7 @@ the Spark jobs use a map-side combined ``max`` over structs, and ids use
 
 from __future__ import annotations
 
-from salesmart.schema import DIMENSIONS, DimensionSpec
+from salesmart.schema import DIMENSIONS, LOOKUP_COLUMNS, RAW_COLUMNS, DimensionSpec
 
 LATEST = "ORDER BY sale_date DESC NULLS LAST, loaded_at DESC, source_file DESC, source_line DESC"
 
@@ -715,6 +715,22 @@ JOIN supplier_rows USING (source_file, source_line) JOIN seller_rows USING (sour
 JOIN product_rows USING (source_file, source_line)"""
 )
 
+SNOW_LOOKUPS_SQL = with_staging(
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS lookup_name, {c} AS value, CAST(row_number() OVER (ORDER BY {c}) AS BIGINT) AS value_id "
+        f"FROM (SELECT DISTINCT {c} FROM staging WHERE {c} IS NOT NULL)"
+        for c in LOOKUP_COLUMNS
+    )
+)
+
+STAGING_PROFILE_SQL = with_staging(
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) - count({c}) AS nulls, "
+        f"count(DISTINCT {c}) AS distinct_values FROM staging"
+        for c in RAW_COLUMNS
+    )
+)
+
 DUCKDB_SQL: dict[str, str] = {
     "staging_dedup": STAGING_DEDUP_SQL,
     "staging_file_counts": STAGING_FILE_COUNTS_SQL,
@@ -755,6 +771,8 @@ DUCKDB_SQL: dict[str, str] = {
     "report_seasonality": REPORT_SEASONALITY_SQL,
     "report_late_revenue": REPORT_LATE_REVENUE_SQL,
     "star_merge_customers": STAR_MERGE_CUSTOMERS_SQL,
+    "snow_lookups": SNOW_LOOKUPS_SQL,
+    "staging_profile": STAGING_PROFILE_SQL,
     "star_history_build": STAR_HISTORY_BUILD_SQL,
     "snow_shared_countries": SNOW_SHARED_COUNTRIES_SQL,
     "customer_data_retention": CUSTOMER_DATA_RETENTION_SQL,
