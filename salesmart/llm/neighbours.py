@@ -22,7 +22,7 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def neighbour_graph(vectors: np.ndarray, k: int, block: int = 1024) -> np.ndarray:
+def neighbour_graph(vectors: np.ndarray, k: int, block: int = 256) -> np.ndarray:
     """The k nearest other rows of each row, by cosine."""
     k = min(k, len(vectors) - 1)
     found = []
@@ -203,8 +203,8 @@ def nearest_neighbours(
             base = np.stack(stored["v"].to_list())
             base_unit, ids, norms = unit(base), stored["vec_id"].to_numpy(), np.linalg.norm(base, axis=1)
             keep = min(2 * k + 2, len(base))
-            for at in range(0, len(queries), 512):
-                part = queries.iloc[at : at + 512]
+            for at in range(0, len(queries), 128):
+                part = queries.iloc[at : at + 128]
                 wanted = np.stack(part["v"].to_list())
                 near = np.argpartition(-(unit(wanted) @ base_unit.T), keep - 1, axis=1)[:, :keep]
                 dots = np.einsum("ijk,ik->ij", base[near], wanted)
