@@ -57,6 +57,7 @@ def entity_name(spec: DimensionSpec) -> str:
 def row_versions(staging: DataFrame, spec: DimensionSpec, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every dated row of an entity with the number of its version, and whether it starts it.
 
+    Only rows that start a version carry its attributes; on all others they are NULL.
     ``staging`` must hold each physical row once.
     """
     names = [out for out, _ in spec.attributes]
@@ -74,7 +75,12 @@ def row_versions(staging: DataFrame, spec: DimensionSpec, block_rows: int = BLOC
     new_key = before(spec.key_as).isNull() | (before(spec.key_as) != F.col(spec.key_as))
     changed = new_key | differs([F.col(a) for a in names], [before(a) for a in names])
     marked = in_blocks.withColumn("starts", ~F.col("_carried") & changed)
-    counted = marked.withColumn("_count", F.sum(F.col("starts").cast("long")).over(within)).where(~F.col("_carried"))
+    counted = (
+        marked.withColumn("_count", F.sum(F.col("starts").cast("long")).over(within))
+        .where(~F.col("_carried"))
+        .select("_block", "_count", "starts", spec.key_as, *[F.when(F.col("starts"), F.col(a)).alias(a) for a in names], *LATEST_ORDER)
+        .checkpoint()
+    )
     # one row per block
     offsets = counted.groupBy("_block").agg(F.max("_count").alias("_starts")).select(
         "_block",

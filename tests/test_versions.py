@@ -41,3 +41,10 @@ def test_stored_versions_match_the_customer_history_and_the_star(spark, odd_dir,
         current = version.read(f"{versions.entity_name(spec)}_versions").where("is_current").select(*columns)
         latest = {r[spec.key_as]: r for r in getattr(star, name).select(*columns).collect()}
         assert all(latest[r[spec.key_as]] == r for r in current.collect())
+
+
+def test_only_rows_that_start_a_version_carry_attributes(spark, odd_dir):
+    rows = versions.row_versions(dedup_physical(read_raw_sales(spark, odd_dir)), CUSTOMERS)
+    filled = " OR ".join(f"{out} IS NOT NULL" for out, _ in CUSTOMERS.attributes)
+    assert rows.where(f"NOT starts AND ({filled})").isEmpty()
+    assert not rows.where(f"starts AND ({filled})").isEmpty()
