@@ -29,7 +29,8 @@ def neighbour_graph(vectors: np.ndarray, k: int, block: int = 256) -> np.ndarray
     for at in range(0, len(vectors), block):
         cosine = vectors[at : at + block] @ vectors.T
         cosine[np.arange(len(cosine)), at + np.arange(len(cosine))] = -2
-        found.append(np.argpartition(-cosine, k - 1, axis=1)[:, :k])
+        # a copy, since a slice would keep the order of all rows in memory
+        found.append(np.argpartition(-cosine, k - 1, axis=1)[:, :k].copy())
     return np.concatenate(found)
 
 
