@@ -3,18 +3,16 @@
 Three streaming queries form one pipeline, each with its own checkpoint:
 
 1. **staging**: raw rows are read as a file stream with the declared 53-column
-   schema, repeated physical rows (same source_file and source_line) are dropped by
-   a stateful ``dropDuplicates`` and the rest is appended to the staging table by the
-   Parquet file sink.  The checkpoint records which source files each micro-batch
-   took and the deduplication state; the sink's own commit log records which batches
-   it wrote, so a restart at any point neither loses nor repeats a row.
-   Copies may arrive arbitrarily far apart, so the state keeps every physical key
-   seen (no watermark).  On a cluster, use the RocksDB state store provider
-   (``spark.sql.streaming.stateStore.providerClass``) so the key set lives on local
-   disk and in incremental checkpoints rather than in executor memory.
-
-2. **late rows**: the staging table is itself read as a stream (through the file
-   sink's commit log, so only committed files are seen).  Rows whose sale date is more
+   schema.  Each micro-batch drops repeated physical rows (same source_file and
+   source_line), within itself and against all rows stored before, and becomes one
+   folder of the staging table.  Copies may arrive arbitrarily far apart.  Only hashes of
+   the keys are shuffled, and whole rows only if they have copies, so a large first load
+   moves little more than it writes.  A batch's folder appears by a rename once it is
+   complete, and a replayed batch finds it there, so a restart at any point neither loses
+   nor repeats a row.
+
+2. **late rows**: the staging table is itself read as a stream (only complete
+   batches are seen).  Rows whose sale date is more
    than ``LATE_AFTER_DAYS`` days before the day they were loaded are appended to the
    late-rows side table.  Lateness depends only on the row itself, so the result does
    not depend on how rows are batched.
@@ -35,8 +33,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from salesmart.schema import PHYSICAL_KEY, RAW_COLUMNS, RAW_SCHEMA
-from salesmart.workspace import TableStore
+from salesmart.plans.staging import drop_copies, drop_known
+from salesmart.schema import RAW_SCHEMA
+from salesmart.workspace import TableStore, folder_exists, make_folder, new_run_id, rename_folder
 
 # A row counts as late when its sale date lies more than this many days before the
 # date on which it was loaded.
@@ -82,11 +81,6 @@ def raw_stream(spark: SparkSession, source: str, files_per_trigger: int | None =
     return reader.parquet(source)
 
 
-def staging_rows(raw: DataFrame) -> DataFrame:
-    """Streaming staging rows: the first arrival of each physical row, all 53 columns."""
-    return raw.dropDuplicates(list(PHYSICAL_KEY)).select(*RAW_COLUMNS)
-
-
 def with_lag(staging: DataFrame) -> DataFrame:
     """Add ``lag_days``: days from the sale date to the date the row was loaded."""
     return staging.withColumn("lag_days", F.datediff(F.to_date("loaded_at"), F.col("sale_date")).cast("int"))
@@ -138,21 +132,35 @@ class SalesStream:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
+    def _append_batch(self, raw: DataFrame, batch_id: int) -> None:
+        """Store the rows of one micro-batch that no row before them repeats; a stored batch stays as it is."""
+        spark = raw.sparkSession
+        target = f"{self.staging_path}/batch_{batch_id:09d}"
+        if folder_exists(spark, target):
+            return
+        rows = drop_known(raw, self._stored(spark)) if batch_id else drop_copies(raw)
+        written = f"{self.root}/_writing/{new_run_id()}"
+        rows.write.parquet(written)
+        rename_folder(spark, written, target)
+
     def ingest(self, source: str, trigger: Trigger | None = None):
         """Start appending the deduplicated rows of ``source`` to the staging table."""
         trigger = trigger or Trigger()
-        rows = staging_rows(raw_stream(self.spark, source, trigger.files_per_trigger))
+        make_folder(self.spark, self.staging_path)
         return (
-            rows.writeStream.format("parquet")
-            .queryName("staging_ingest")
+            raw_stream(self.spark, source, trigger.files_per_trigger)
+            .writeStream.queryName("staging_ingest")
             .option("checkpointLocation", self.checkpoint("staging"))
-            .outputMode("append")
+            .foreachBatch(self._append_batch)
             .trigger(**trigger.options())
-            .start(self.staging_path)
+            .start()
         )
 
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", True).parquet(self.staging_path)
+
     def _staging_stream(self, trigger: Trigger) -> DataFrame:
-        reader = self.spark.readStream.schema(RAW_SCHEMA)
+        reader = self.spark.readStream.schema(RAW_SCHEMA).option("recursiveFileLookup", True)
         if trigger.files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", trigger.files_per_trigger)
         return reader.parquet(self.staging_path)
@@ -195,18 +203,16 @@ class SalesStream:
         self.track_late_rows(trigger).awaitTermination()
         self.track_daily_revenue(trigger).awaitTermination()
 
-    def _sink_table(self, path: str, schema) -> DataFrame:
-        """A file sink's committed rows; empty until its first batch is committed."""
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-
     def staging(self) -> DataFrame:
-        return self._sink_table(self.staging_path, RAW_SCHEMA)
+        make_folder(self.spark, self.staging_path)
+        return self._stored(self.spark)
 
     def late(self) -> DataFrame:
-        return self._sink_table(self.late_path, LATE_SCHEMA)
+        """The file sink's committed rows; empty until its first batch is committed."""
+        try:
+            return self.spark.read.schema(LATE_SCHEMA).parquet(self.late_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], LATE_SCHEMA)
 
     def daily_revenue(self) -> DataFrame:
         if self.revenue.current() is None:

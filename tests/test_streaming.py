@@ -17,6 +17,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesmart.plans.duckdb_sql import STAGING_DEDUP_SQL, STREAM_DAILY_REVENUE_SQL, STREAM_LATE_ROWS_SQL
+from salesmart.plans.staging import drop_known
 from salesmart.sources.tables import read_raw_sales
 from salesmart.streaming.sales_stream import SalesStream, Trigger
 
@@ -99,3 +100,18 @@ def test_replayed_batches_are_not_written_twice(spark, sample_dir):
     assert_same(stream.staging(), sample_dir, STAGING_DEDUP_SQL)
     assert_same(stream.late(), sample_dir, STREAM_LATE_ROWS_SQL)
     assert_same(stream.daily_revenue(), sample_dir, STREAM_DAILY_REVENUE_SQL)
+
+
+def test_rows_without_copies_are_stored_without_a_shuffle(spark, tiny_dir):
+    raw = read_raw_sales(spark, tiny_dir).dropDuplicates(["source_file", "source_line"])
+    stored, arriving = raw.where("source_line % 2 = 0"), raw.where("source_line % 3 = 0")
+    fresh = drop_known(arriving.unionByName(arriving), stored)
+    assert fresh.count() == raw.where("source_line % 6 = 3").count() > 0
+
+    work = Path(tempfile.mkdtemp(prefix="run-narrow-", dir="/tmp"))
+    raw.coalesce(1).write.parquet(str(work / "landing"))
+    stream = SalesStream(spark, str(work / "pipeline"))
+    query = stream.ingest(str(work / "landing"))
+    query.awaitTermination()
+    assert stream.staging().count() == raw.count()
+    assert not query.lastProgress["stateOperators"]
