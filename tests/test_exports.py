@@ -14,8 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import jobs
-from salesmart.plans import exports, refresh
+from salesmart.plans import exports, refresh, star
 from salesmart.plans.marts import MART_KEYS
+from salesmart.schema import DIMENSIONS
 from salesmart.sources.tables import read_raw_sales
 from salesmart.workspace import TableStore
 
@@ -180,3 +181,11 @@ def test_refresh_resumes_only_for_the_same_input(spark, tiny_dir, odd_dir):
         read_raw_sales(spark, tiny_dir)
     )
     assert sorted(after.collect()) == sorted(clean.collect())
+
+
+def test_refresh_computes_each_dimension_once(spark, tiny_dir, monkeypatch):
+    computed = []
+    build = star.build_dimension
+    monkeypatch.setattr(star, "build_dimension", lambda rows, spec: computed.append(spec.name) or build(rows, spec))
+    refresh.Pipeline(spark, tempfile.mkdtemp(prefix="run-once-", dir="/tmp")).run(read_raw_sales(spark, tiny_dir))
+    assert sorted(computed) == sorted(spec.name for spec in DIMENSIONS)
