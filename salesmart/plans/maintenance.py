@@ -130,9 +130,9 @@ def withdraw_file(current: Version, source_file: str) -> tuple[Version, DataFram
 
     The star then holds what it would without the file, but for ids: rows that remain
     keep theirs.  Only entities whose latest attributes came from the file are looked up
-    again in the other staging rows.  Facts and staging rows are copied without the
-    file's.  A file the star does not hold changes nothing, and the current version is
-    returned.
+    again in the other staging rows.  Facts are copied without the file's; of the wide
+    staging rows only those stored in one Parquet file with the file's are copied.  A file
+    the star does not hold changes nothing, and the current version is returned.
     """
     spark = current.store.spark
     of_file = F.col("source_file") == source_file
@@ -142,7 +142,7 @@ def withdraw_file(current: Version, source_file: str) -> tuple[Version, DataFram
         return current, spark.createDataFrame(unchanged, REPORT)
 
     version = current.store.begin(current.source)
-    version.write("_staging", staging.where(~of_file))
+    version.drop_rows("_staging", of_file, current)
     rows = version.read("_staging")
 
     def restored(spec: DimensionSpec) -> DataFrame:

@@ -95,6 +95,25 @@ def test_withdrawal_equals_a_star_without_the_file(spark, raw, tmp_path):
     assert all(r.rows_removed == r.rows_changed == 0 for r in again.collect())
 
 
+def test_withdrawal_copies_only_staging_files_that_hold_the_file(spark, tmp_path):
+    """Three Parquet files, in a folder whose name needs escaping; the faulty export stands in one of them."""
+    store = TableStore(spark, str(tmp_path / "a b%20c"))
+    first = store.begin()
+    exports = ["a.csv", "a.csv", "b.csv", "faulty.csv", "c.csv", "c.csv"]
+    rows = spark.createDataFrame([(name, line) for line, name in enumerate(exports)], "source_file string, source_line int")
+    for part in range(3):
+        first.write(f"part{part}", rows.where(F.floor(F.col("source_line") / 2) == part).coalesce(1))
+    first._share("_staging", [first.table_path(f"part{part}") for part in range(3)], 6)
+    second = store.begin()
+    assert second.drop_rows("_staging", F.col("source_file") == "faulty.csv", first) == 5
+    assert sorted(r.source_line for r in second.read("_staging").collect()) == [0, 1, 2, 4, 5]
+    assert [r.source_line for r in second.read_own("_staging").collect()] == [2]
+
+    third = store.begin()
+    assert third.drop_rows("_staging", F.lit(True), second) == 0
+    assert third.read("_staging").columns == rows.columns and third.read("_staging").isEmpty()
+
+
 def test_appending_after_a_withdrawal(spark, raw, tmp_path):
     """A corrected file can be loaded again once the faulty one is gone."""
     first = maintenance.create_star(raw, TableStore(spark, str(tmp_path)))
