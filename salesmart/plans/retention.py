@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.repeats import BROADCAST_KEYS
 from salesmart.plans import builds, marts
 from salesmart.workspace import TableStore, Version
 
@@ -54,6 +55,16 @@ def last_sales(staging: DataFrame, days: int = 365) -> DataFrame:
     return last.withColumn("anonymized", F.coalesce(F.date_diff(newest, "last_sale") > days, F.lit(False)))
 
 
+def expired_customers(last: DataFrame, most: int = BROADCAST_KEYS) -> DataFrame:
+    """Ids of the expired customers in a result of ``last_sales``.
+
+    Up to ``most`` ids are broadcast, so that the wide staging rows are cleared where they
+    are read, without being shuffled and sorted.
+    """
+    expired = last.where("anonymized").select("customer_id")
+    return F.broadcast(expired) if expired.count() <= most else expired.hint("rebalance")
+
+
 def cleared(rows: DataFrame, expired: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
     """``rows`` with ``columns`` NULL for every id in ``expired`` (one column, each id once)."""
     marked = rows.join(expired.select(F.col("customer_id").alias(key), F.lit(True).alias("_expired")), key, "left")
@@ -77,7 +88,7 @@ def clear_expired(current: Version, days: int = 365) -> Version:
     """
     version = current.store.begin(current.source)
     version.write("_last_sales", last_sales(current.read("_staging"), days))
-    expired = version.read("_last_sales").where("anonymized").hint("rebalance")
+    expired = expired_customers(version.read("_last_sales"))
     version.write_all(
         {name: cleared(current.read(name), expired, key, columns) for name, (key, columns) in PERSONAL.items()}
     )

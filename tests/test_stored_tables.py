@@ -61,6 +61,23 @@ def test_clearing_again_changes_nothing(cleared):
     assert {name: digest(again.read(name)) for name in names} == was
 
 
+def test_wide_rows_are_cleared_without_a_shuffle(spark):
+    """Only the expired ids move, however large their table is; too many of them are joined by a shuffle."""
+    rows = spark.createDataFrame([(1, "Ann"), (1, "Ann"), (2, "Bob"), (None, "Eve")], "customer_id bigint, first_name string")
+    last = spark.createDataFrame([(1, True), (2, False)], "customer_id bigint, anonymized boolean")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    was = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        for most, joined in ((1, "BroadcastHashJoin"), (0, "SortMergeJoin")):
+            found = retention.cleared(rows, retention.expired_customers(last, most), "customer_id", ("first_name",))
+            assert joined in found._jdf.queryExecution().executedPlan().toString()
+            assert {tuple(r) for r in found.collect()} == {(1, None), (2, "Bob"), (None, "Eve")}
+            assert found.count() == 4
+    finally:
+        spark.conf.set(limit, was)
+
+
 def test_folders_of_other_runs_are_never_deleted(cleared):
     with pytest.raises(PermissionError):
         cleared[2].store.latest().delete_own("star_sales")
