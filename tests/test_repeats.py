@@ -56,3 +56,18 @@ def test_a_resent_sale_names_its_first_row(raw):
     found = staging.resent_sales(raw).select("source_line", "first_source_line").collect()
     assert [tuple(r) for r in found] == [(200, 9)]
     assert staging.resent_sales(raw.where(F.col("source_line") < 100)).isEmpty()
+
+
+def test_resent_sales_are_grouped_without_moving_their_content(raw):
+    plan = staging.resent_sales(raw)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert dealt and not any("product_description" in line for line in dealt)
+
+
+def test_a_digest_tells_apart_what_looks_alike(raw):
+    """Values that differ only in where they end, or in which column is NULL, are different sales."""
+    row = raw.limit(1).drop("store_city", "store_state", "product_price")
+    cases = [("ab", "c", 0.0), ("a", "bc", 0.0), ("-", None, 0.0), (None, "-", 0.0), (None, None, 0.0), (None, "", 0.0)]
+    values = raw.sparkSession.createDataFrame([*cases, ("ab", "c", -0.0)], "store_city string, store_state string, product_price float")
+    found = row.crossJoin(values).select(staging.content_digest().alias("digest"))
+    assert (found.count(), found.distinct().count()) == (7, 6)
